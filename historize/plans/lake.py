@@ -18,7 +18,7 @@ from historize.functions import effective_date
 from historize.plans import curate, gold
 from historize.specs import CURATED_COLUMNS, DATED_SOURCES, SOURCE_NAMES
 from historize.sources.banking import check_schema
-from historize.sources.storage import FileSystem, VersionedStore, read_table, write_table
+from historize.sources.storage import FileSystem, RunStopped, VersionedStore, read_table, write_table
 
 RAW_DAY = "day"
 
@@ -31,10 +31,6 @@ CURATED_PARTITION = {
 }
 
 
-class RunStopped(RuntimeError):
-    """Raised by ``run_lake(stop_after=...)`` to model a run cut off part-way."""
-
-
 def raw_copy(df: DataFrame, name: str) -> DataFrame:
     """A source as stored in the raw zone: unchanged, plus the day of DATE as
     the partition column of dated tables."""

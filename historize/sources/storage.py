@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class RunStopped(RuntimeError):
+    """Raised on request after a named step, to model a run cut off part-way."""
+
+
 class FileSystem:
     """Minimal Hadoop file-system access for commit markers and pointers."""
 
@@ -197,8 +201,12 @@ class VersionedStore:
         return read_table(self.spark, self.table_path(name))
 
     def publish(self) -> None:
+        self.fs.write_text(f"{self.root}/_published/{self.version}", self.version)
         self.fs.write_text(f"{self.root}/{self.POINTER}", self.version)
 
+    def is_published(self, version: str | None = None) -> bool:
+        return self.fs.exists(f"{self.root}/_published/{version or self.version}")
+
     def current_version(self) -> str | None:
         text = self.fs.read_text(f"{self.root}/{self.POINTER}")
         return text.strip() if text else None
