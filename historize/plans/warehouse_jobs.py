@@ -183,18 +183,24 @@ def account_parity(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF) -
 
 # ---------------------------------------------------------------- appends and fact days
 
-def bridge_appended(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Bridge before the cutoff plus unseen current pairs after both merges."""
+def bridge_appended(
+    spark: SparkSession, source_dir: str, cutoff: str = CUTOFF,
+    persons: DataFrame | None = None, accounts: DataFrame | None = None,
+) -> DataFrame:
+    """Bridge before the cutoff plus unseen current pairs after both merges
+    (``persons``/``accounts``: the merged dimensions, when already built)."""
     m = BankingModel(spark, source_dir, cutoff)
-    persons = merged_persons(spark, source_dir, cutoff)
-    accounts = merged_accounts(spark, source_dir, cutoff)
+    persons = persons if persons is not None else merged_persons(spark, source_dir, cutoff)
+    accounts = accounts if accounts is not None else merged_accounts(spark, source_dir, cutoff)
     return wh.append_bridge(gold.bridge(m.links, m.dim_person, m.dim_account), _batch(m, cutoff)["person"], persons, accounts)
 
 
-def identifiers_appended(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def identifiers_appended(
+    spark: SparkSession, source_dir: str, cutoff: str = CUTOFF, persons: DataFrame | None = None
+) -> DataFrame:
     """Identifier history before the cutoff plus batch identifiers by merged person version."""
     m = BankingModel(spark, source_dir, cutoff)
-    persons = merged_persons(spark, source_dir, cutoff)
+    persons = persons if persons is not None else merged_persons(spark, source_dir, cutoff)
     return wh.append_identifiers(m.dim_person_iden, _batch(m, cutoff)["person_iden"], persons)
 
 
