@@ -1,7 +1,7 @@
 """Structured Streaming over landing folders: raw landing and quarantine.
 
-Upstream systems drop Parquet files of the five sources into
-``<landing>/<name>/``.  Each source is read as a file stream with its declared
+Upstream systems deliver Parquet files of the five sources as one folder per
+delivery, ``<landing>/<name>/<delivery>/``.  Each source is read as a file stream with its declared
 schema (no inference on every trigger), ``files_per_batch`` files per
 micro-batch.  Both sinks are Spark's file sink, whose commit log makes every
 micro-batch land exactly once: a restart from the same checkpoint location
@@ -20,11 +20,12 @@ from historize.specs import SOURCE_NAMES, SOURCE_SCHEMAS
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder of one source as a stream of its rows."""
+    """The deliveries of one source as a stream of its rows (a new delivery
+    folder is picked up on the next trigger)."""
     return (
         spark.readStream.schema(SOURCE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{landing_dir.rstrip('/')}/{name}")
+        .parquet(f"{landing_dir.rstrip('/')}/{name}/*")
     )
 
 
