@@ -8,7 +8,7 @@ import pytest
 
 from historize.plans import lake_jobs, normalised, reference_sql, reference_sql_names
 
-from conftest import assert_same_rows, sf_dir
+from sqlcheck import assert_same_rows, sf_dir
 
 JOBS = {
     "account_observations_bucketed": lake_jobs.bucketed_account_observations,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from historize.plans import checks, normalised, warehouse_jobs
 from historize.plans.model import BankingModel
 
-from conftest import rows_of, sf_dir
+from sqlcheck import rows_of, sf_dir
 
 CHECK_JOBS = {
     "check_not_null": checks.not_null_report,
