@@ -42,7 +42,8 @@ class FileSystem:
         return self.exists(f"{path.rstrip('/')}/_SUCCESS")
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: a temporary sibling, then a rename."""
+        """Write a small file atomically: a temporary sibling, then one rename
+        that replaces any earlier content in a single step."""
         fs = self._fs(path)
         target = self._path(path)
         tmp = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -51,10 +52,11 @@ class FileSystem:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(tmp, target):
-            raise OSError(f"could not publish {path}")
+        hadoop_fs = self._jvm.org.apache.hadoop.fs
+        context = hadoop_fs.FileContext.getFileContext(target.toUri(), self._conf)
+        options = self._spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+        options[0] = hadoop_fs.Options.Rename.OVERWRITE
+        context.rename(tmp, target, options)
 
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):
