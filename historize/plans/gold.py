@@ -81,6 +81,32 @@ def dim_account_aligned(status: DataFrame, details: DataFrame) -> DataFrame:
     return keyed.select("account_sk", "acc_no", "acc_status", "acc_type", "start_date", "end_date", "is_current")
 
 
+def account_changes(accounts: DataFrame) -> DataFrame:
+    """Audit log of an account dimension: one row per status or type change,
+    on the day the new version starts, with the value before and after.  The
+    first version of an account changes nothing and yields no row; a version
+    that changes both attributes yields two.  An account has at most one
+    version per day, so the window over one account is bounded by the days of
+    its history however many source rows it has."""
+    w = Window.partitionBy("acc_no").orderBy("start_date")
+    prev = accounts.select(
+        "acc_no", "account_sk", "start_date", "acc_status", "acc_type",
+        F.lag("start_date").over(w).alias("_pd"),
+        F.lag("acc_status").over(w).alias("_ps"),
+        F.lag("acc_type").over(w).alias("_pt"),
+    ).where(F.col("_pd").isNotNull())
+    both = F.array(
+        F.struct(F.lit("acc_status").alias("changed_field"), F.col("_ps").alias("old_value"),
+                 F.col("acc_status").alias("new_value")),
+        F.struct(F.lit("acc_type").alias("changed_field"), F.col("_pt").alias("old_value"),
+                 F.col("acc_type").alias("new_value")),
+    )
+    rows = prev.select("acc_no", "account_sk", F.col("start_date").alias("change_date"), F.explode(both).alias("c"))
+    return rows.where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value"))).select(
+        "acc_no", "account_sk", "change_date", "c.changed_field", "c.old_value", "c.new_value"
+    )
+
+
 def dim_person_iden(iden: DataFrame, persons: DataFrame) -> DataFrame:
     """Identifiers tied to the person version valid on their day; dense
     iden_sk in (person_sk, start_date, id_value NULL first) order."""

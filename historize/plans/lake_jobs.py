@@ -93,6 +93,12 @@ def gold_dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, BankingModel(spark, source_dir).dim_account, "dim_account")
 
 
+def account_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each status or type change per account with its old and new value and
+    the day it took effect, read off the Type 2 account dimension."""
+    return gold.account_changes(BankingModel(spark, source_dir).dim_account)
+
+
 def gold_dim_person_iden(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identifier history by person version, published as gold.dim_person_iden."""
     return _publish(spark, BankingModel(spark, source_dir).dim_person_iden, "dim_person_iden")

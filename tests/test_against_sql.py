@@ -20,6 +20,7 @@ JOBS = {
     "curate_person_profile": lake_jobs.curated_person_profile,
     "curate_rejects": lake_jobs.curated_rejects,
     "dim_account_asof_aligned": lake_jobs.aligned_account_history,
+    "dim_account_changes": lake_jobs.account_change_log,
     "dim_account_build": lake_jobs.gold_dim_account,
     "dim_account_valid_at": lake_jobs.account_versions_on,
     "dim_person_build": lake_jobs.gold_dim_person,

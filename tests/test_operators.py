@@ -111,3 +111,33 @@ def test_streamed_merge_in_any_batches_equals_rebuild(spark):
     for r in final:
         # a version that survived kept the key it was first given
         assert len(seen_keys[(r.person_id, r.start_date)]) == 1
+
+
+def test_account_changes_against_brute_force(spark):
+    from historize.plans.gold import account_changes
+
+    # Made-up versions: a NULL status that gets filled, a day changing both
+    # attributes, a repeated pair that changes nothing, a single-version account.
+    rows = [
+        (1, 10, "Active", "Savings", D(2020, 1, 1)),
+        (2, 10, None, "Savings", D(2020, 3, 1)),
+        (3, 10, "Frozen", "Savings", D(2020, 4, 1)),
+        (4, 10, "Closed", None, D(2021, 1, 1)),
+        (5, 10, "Closed", None, D(2021, 2, 1)),
+        (6, 20, "Active", "Loan", D(2022, 5, 5)),
+        (7, 30, "Dormant", "Joint", D(2023, 1, 1)),
+        (8, 30, "Active", "Current", D(2023, 1, 2)),
+    ]
+    df = spark.createDataFrame(
+        rows, "account_sk long, acc_no long, acc_status string, acc_type string, start_date date"
+    )
+    want = []
+    for acc in sorted({r[1] for r in rows}):
+        hist = sorted((r for r in rows if r[1] == acc), key=lambda r: r[4])
+        for before, after in zip(hist, hist[1:]):
+            for field, i in (("acc_status", 2), ("acc_type", 3)):
+                if before[i] != after[i]:
+                    want.append((acc, after[0], after[4], field, before[i], after[i]))
+    got = [tuple(r) for r in account_changes(df).collect()]
+    assert _sorted(got) == _sorted(want)
+    assert len(want) == 6
