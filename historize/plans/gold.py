@@ -214,6 +214,26 @@ def fact_month_ends(bridge_df: DataFrame, persons: DataFrame, accounts: DataFram
     )
 
 
+def fact_day_range(bridge_df: DataFrame, persons: DataFrame, accounts: DataFrame, first, last) -> DataFrame:
+    """The daily snapshot of every day from ``first`` through ``last`` over one
+    bridge, as daily loads of that one state would give.  Each pair meets its
+    two versions by key and is expanded only over the days both versions and
+    the range share, so the work is the output and no calendar is joined."""
+    lo, hi = _date(first), _date(last)
+    p = persons.select("person_sk", F.col("start_date").alias("_ps"), F.col("end_date").alias("_pe"))
+    a = accounts.select("account_sk", "acc_status", F.col("start_date").alias("_as"), F.col("end_date").alias("_ae"))
+    pairs = bridge_df.join(p, "person_sk").join(a, "account_sk")
+    span = pairs.select(
+        "person_sk", "account_sk", "acc_status",
+        F.greatest("_ps", "_as", lo).alias("_lo"), F.least("_pe", "_ae", hi).alias("_hi"),
+    ).where(F.col("_lo") <= F.col("_hi"))
+    days = span.select("*", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("snapshot_date"))
+    return days.select(
+        "snapshot_date", date_key("snapshot_date").alias("date_sk"), "person_sk", "account_sk",
+        status_flag("acc_status").alias("status_flag"),
+    )
+
+
 def fact_history(
     links: DataFrame, persons: DataFrame, accounts: DataFrame, dates: list[dt.date]
 ) -> DataFrame:

@@ -166,6 +166,22 @@ def month_end_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+RANGE_FIRST = dt.date(2026, 4, 1)
+
+
+def daily_snapshot_range(
+    spark: SparkSession, source_dir: str, first: dt.date = RANGE_FIRST, last: dt.date = LAST_RUN
+) -> DataFrame:
+    """Daily snapshot facts for every day of a range (by default the quarter
+    ending on the last run date) from one warehouse state, written
+    partitioned by date_sk as the warehouse fact is."""
+    m = BankingModel(spark, source_dir)
+    fact = gold.fact_day_range(m.bridge, m.dim_person, m.dim_account, first, last)
+    return _stored(spark, fact, "fact_snapshot_range", ["date_sk"]).select(
+        F.col("snapshot_date").cast("date"), F.col("date_sk").cast("int"), "person_sk", "account_sk", "status_flag"
+    )
+
+
 def historical_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """True month-end history 2020-01 .. 2026-06: links resolved to the versions
     valid on each date, written partitioned by snapshot_date."""

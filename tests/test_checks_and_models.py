@@ -72,3 +72,25 @@ def test_parity_is_a_two_sided_bag_difference(spark):
     assert set(diff.columns) >= {"side", "person_id", "start_date", "person_name", "end_date", "is_current"}
     assert {r.side for r in diff.select("side").distinct().collect()} <= {"rebuild_only", "merge_only"}
     assert diff.where(F.col("side").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_day_range_equals_replayed_daily_snapshots(spark, folder):
+    import datetime as dt
+    from functools import reduce
+
+    from historize.plans import gold, lake_jobs
+
+    source_dir = sf_dir(folder)
+    first, last = dt.date(2026, 6, 1), dt.date(2026, 6, 30)
+    m = BankingModel(spark, source_dir)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    replay = reduce(
+        lambda x, y: x.unionByName(y),
+        [gold.fact_snapshot(m.bridge, m.dim_person, m.dim_account, d) for d in days],
+    )
+    got = lake_jobs.daily_snapshot_range(spark, source_dir, first, last)
+    want_rows = sorted(tuple(r) for r in replay.collect())
+    got_rows = sorted(tuple(r) for r in got.collect())
+    assert got_rows == want_rows
+    assert len(got_rows) > 0
