@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from historize.llm import packing, wavelet
+from historize.llm import near_duplicates, packing, repeated_passages, wavelet
 from historize.llm.tables import documents
 from historize.session import checkpoint_root, work_root
 
@@ -41,3 +41,15 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles are 75 % alike or more."""
+    return near_duplicates.near_duplicates(documents(spark, sf_dir))
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove 50-word passages that an earlier document holds; digest what is left."""
+    return repeated_passages.remove_repeats(documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
