@@ -69,6 +69,36 @@ def map_rows(
     return df.mapInArrow(run, types)
 
 
+def batches(
+    rows: Iterable[tuple], most_rows: int = 500, most_chars: int = 8 << 20
+) -> Iterator[list[tuple]]:
+    """Lists of consecutive rows, each bounded in rows and in the length of their texts."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+        if len(batch) >= most_rows or size >= most_chars:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def filter_rows(
+    df: DataFrame, columns: list[str], function: Callable[[list[tuple]], Iterable[bool]]
+) -> DataFrame:
+    """Keep the rows for which ``function``, given batches of ``columns``, says so."""
+
+    def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in found:
+            for at in range(0, b.num_rows, 500):
+                part = b.slice(at, 500)
+                rows = list(zip(*(part.column(c).to_pylist() for c in columns), strict=True))
+                yield part.filter(pa.array(function(rows), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def text_bytes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Only the key and the text as UTF-8 bytes, which Python then need not decode."""
     return df.select(F.col(key), F.col(text).cast("binary").alias(text))
