@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from historize.llm import near_duplicates, packing, repeated_passages, wavelet
-from historize.llm.tables import documents
+from historize.llm import fingerprints, language, near_duplicates, neighbours, packing, pieces
+from historize.llm import quality, repeated_passages, toxicity, wavelet
+from historize.llm.tables import documents, stored
+from historize.llm.training import held_out
 from historize.session import checkpoint_root, work_root
 
 
@@ -53,3 +55,71 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeated_passages.remove_repeats(documents(spark, sf_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def pieces_and_back(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode the corpus with SentencePiece pieces; digest the ids and the texts decoded."""
+    model = pieces.UnigramModel(_tokenizer("piece_bpe_32k.model"))
+    decoded = pieces.decode(pieces.encode(documents(spark, sf_dir), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of every document from its text."""
+    docs = documents(spark, sf_dir)
+    return language.identify(docs, language.learn(docs)).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted"
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the quality of every document from its text and its metadata."""
+    docs = documents(spark, sf_dir)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    graded = quality.grade(docs, quality.learn(docs, labels))
+    return graded.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "text_score",
+        "metadata_score",
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors to each vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    index = stored(neighbours.build_index(vectors), "neighbour-index")
+    return neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity and list its toxic spans."""
+    docs = documents(spark, sf_dir)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return toxicity.tag(docs, toxicity.learn(docs, labels)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint every document, and a copy whose last half another text replaces."""
+    return fingerprints.edited_likeness(documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.array_join(F.col("hashes").cast("array<string>"), " ").alias("fingerprint"),
+        F.array_join(F.col("edited_hashes").cast("array<string>"), " ").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
