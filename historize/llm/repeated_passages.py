@@ -32,7 +32,7 @@ def _anchors(text: bytes | None, length: int) -> np.ndarray:
     words = word_hashes((text or b"").split())
     if len(words) < length:
         return np.empty(0, np.uint64)
-    half = length // 2
+    half = -(-length // 2)
     return sliding_min(run_hashes(words, half), length - half + 1)
 
 
@@ -117,13 +117,14 @@ def cleaned(docs: DataFrame, length: int = 50) -> DataFrame:
     such a column, counts what is left.  Every other row is unchanged.
     """
     names = docs.columns
+    mark = max(names, key=len) + "_repeated"  # no column of ``docs`` has that name
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
                 columns = {name: part.column(name) for name in names}
-                lost = part.column("_repeated").to_pylist()
+                lost = part.column(mark).to_pylist()
                 if any(lost):
                     texts = part.column("text").to_pylist()
                     sizes = columns["n_chars"].to_pylist() if "n_chars" in columns else None
@@ -138,5 +139,5 @@ def cleaned(docs: DataFrame, length: int = 50) -> DataFrame:
                         columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
                 yield pa.RecordBatch.from_pydict(columns)
 
-    repeated = _repeated(docs, length).withColumnRenamed("hashes", "_repeated")
-    return docs.join(repeated, "doc_id", "left").select(*names, "_repeated").mapInArrow(kept, docs.schema)
+    repeated = _repeated(docs, length).withColumnRenamed("hashes", mark)
+    return docs.join(repeated, "doc_id", "left").select(*names, mark).mapInArrow(kept, docs.schema)
