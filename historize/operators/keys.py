@@ -58,12 +58,12 @@ def dense_key(
     if not counts:
         return tagged.drop(_PID, _MID).withColumn(name, F.lit(None).cast("long"))
     starts = [start + s for s in accumulate([0] + [n for _, n in counts[:-1]])]
-    offsets = F.create_map(
-        *[x for (pid, _), off in zip(counts, starts) for x in (F.lit(pid), F.lit(off).cast("long"))]
-    )
+    offsets = [0] * (counts[-1][0] + 1)
+    for (pid, _), offset in zip(counts, starts):
+        offsets[pid] = offset
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     return tagged.withColumn(
-        name, (F.element_at(offsets, F.col(_PID)) + position).cast("long")
+        name, (F.get(F.lit(offsets), F.col(_PID)) + position).cast("long")
     ).drop(_PID, _MID)
 
 

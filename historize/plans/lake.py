@@ -11,14 +11,25 @@ nothing is visible as current until the whole version is.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from historize.functions import effective_date
 from historize.plans import curate, gold
-from historize.specs import CURATED_COLUMNS, DATED_SOURCES, SOURCE_NAMES
+from historize.specs import CURATED_COLUMNS, CURATED_TYPES, DATED_SOURCES, SOURCE_NAMES, SOURCE_SCHEMAS
 from historize.sources.banking import check_schema
-from historize.sources.storage import FileSystem, RunStopped, VersionedStore, read_table, write_table
+from historize.sources.storage import (
+    FileSystem,
+    RunStopped,
+    VersionedStore,
+    many_write_tasks,
+    read_table,
+    write_table,
+)
 
 RAW_DAY = "day"
 
@@ -45,17 +56,17 @@ def raw_partitioning(name: str) -> list[str] | None:
 
 def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A raw-zone table read back in its source shape."""
-    df = read_table(spark, path)
-    if RAW_DAY in df.columns:
-        df = df.drop(RAW_DAY)
-    return check_schema(df, name)
+    stored = spark.createDataFrame([], SOURCE_SCHEMAS[name]).schema
+    if name in DATED_SOURCES:
+        stored = stored.add(RAW_DAY, DateType())
+    return check_schema(read_table(spark, path, schema=stored), name)
 
 
 def read_curated(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A curated table read back with its declared column order and types."""
-    df = read_table(spark, path)
-    cols = [F.col(c).cast("date").alias(c) if c == "eff_date" else F.col(c) for c in CURATED_COLUMNS[name]]
-    return df.select(*cols)
+    columns = CURATED_COLUMNS[name]
+    schema = ", ".join(f"{c} {CURATED_TYPES.get(c, 'string')}" for c in columns)
+    return read_table(spark, path, schema=schema).select(*columns)
 
 
 def ingest_raw(sources: dict[str, DataFrame], root: str) -> DataFrame:
@@ -72,17 +83,16 @@ def ingest_raw(sources: dict[str, DataFrame], root: str) -> DataFrame:
 
 
 def copy_counts(sources: dict[str, DataFrame], copies: dict[str, DataFrame]) -> DataFrame:
-    """Row counts of each source and its copy, in one aggregate over a union."""
-    parts = []
-    for name in sources:
-        parts.append(sources[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_src")))
-        parts.append(copies[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("_src")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    """Row counts of each source and its copy; an empty table has a row too."""
+
+    def counted(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(column)).withColumn("table_name", F.lit(name))
+
+    parts = [counted(df, name, "source_rows") for name, df in sources.items()]
+    parts += [counted(df, name, "raw_rows") for name, df in copies.items()]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return union.groupBy("table_name").agg(
-        F.sum("_src").cast("long").alias("source_rows"),
-        F.sum(1 - F.col("_src")).cast("long").alias("raw_rows"),
+        F.max("source_rows").alias("source_rows"), F.max("raw_rows").alias("raw_rows")
     )
 
 
@@ -115,37 +125,49 @@ def run_lake(
     """Full lake refresh for one run date; returns the fact as written with
     the business keys (person_id, acc_no) of the versions it points to.
 
-    ``stop_after`` names a step of ``LAKE_STEPS`` after which the run raises
-    ``RunStopped``, leaving the version unpublished, as a stopped run would.
+    Steps that do not need one another run side by side.  ``stop_after`` names a
+    step of ``LAKE_STEPS``; the run raises ``RunStopped`` once that step and its
+    companions are done, leaving the version unpublished, as a stopped run would.
     """
     spark = next(iter(sources.values())).sparkSession
     store = VersionedStore(spark, root, lake_version(sources, as_of))
 
-    def step(name: str, build, partition_by=None) -> None:
-        store.write(name, build(), partition_by) if not store.done(name) else None
-        if stop_after == name:
-            raise RunStopped(name)
+    def together(*steps) -> None:
+        def written(name: str, build, partition_by=None) -> None:
+            if not store.done(name):
+                store.write(name, build(), partition_by)
 
-    for n in SOURCE_NAMES:
-        step(f"raw/{n}", lambda n=n: raw_copy(sources[n], n), raw_partitioning(n))
+        with many_write_tasks(spark), ThreadPoolExecutor(len(steps)) as pool:
+            list(pool.map(lambda step: written(*step), steps))
+        if stop_after in [name for name, *_ in steps]:
+            raise RunStopped(stop_after)
+
+    together(*[(f"raw/{n}", lambda n=n: raw_copy(sources[n], n), raw_partitioning(n)) for n in SOURCE_NAMES])
     raw = {n: read_raw(spark, store.table_path(f"raw/{n}"), n) for n in SOURCE_NAMES}
 
-    for n in SOURCE_NAMES:
-        step(f"curated/{n}", lambda n=n: curate.CURATORS[n](raw[n]), CURATED_PARTITION[n])
-    step("curated/rejects", lambda: curate.rejects(raw))
+    together(
+        *[(f"curated/{n}", lambda n=n: curate.CURATORS[n](raw[n]), CURATED_PARTITION[n]) for n in SOURCE_NAMES],
+        ("curated/rejects", lambda: curate.rejects(raw)),
+    )
     cur = {n: read_curated(spark, store.table_path(f"curated/{n}"), n) for n in SOURCE_NAMES}
 
-    step("gold/dim_person", lambda: gold.dim_person(cur["person_profile"]))
-    step("gold/dim_account", lambda: gold.dim_account(cur["accounts"], cur["account_details"]))
+    together(
+        ("gold/dim_person", lambda: gold.dim_person(cur["person_profile"])),
+        ("gold/dim_account", lambda: gold.dim_account(cur["accounts"], cur["account_details"])),
+    )
     persons = store.read("gold/dim_person")
     accounts = store.read("gold/dim_account")
-    step("gold/dim_person_iden", lambda: gold.dim_person_iden(cur["person_iden"], persons))
-    step("gold/bridge_person_account", lambda: gold.bridge(cur["person"], persons, accounts, distinct=False))
+    together(
+        ("gold/dim_person_iden", lambda: gold.dim_person_iden(cur["person_iden"], persons)),
+        ("gold/bridge_person_account", lambda: gold.bridge(cur["person"], persons, accounts, distinct=False)),
+    )
     bridge_df = store.read("gold/bridge_person_account")
-    step(
-        "gold/fact_account_snapshot",
-        lambda: gold.fact_snapshot(bridge_df, persons, accounts, as_of),
-        ["snapshot_date"],
+    together(
+        (
+            "gold/fact_account_snapshot",
+            lambda: gold.fact_snapshot(bridge_df, persons, accounts, as_of),
+            ["snapshot_date"],
+        )
     )
     store.publish()
     return lake_fact_with_keys(spark, store)

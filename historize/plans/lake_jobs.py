@@ -8,6 +8,7 @@ below the session's checkpoint root and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from historize.plans.lake import (
 )
 from historize.plans.model import BankingModel
 from historize.session import work_root
-from historize.sources.banking import range_slice_column, read_source, read_sources
+from historize.sources.banking import range_slice_predicates, read_source, read_sources
 from historize.sources.storage import (
     read_table,
     replace_partitions,
@@ -221,28 +222,24 @@ def staged_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = None
     for name, df in staged.items():
         write_table(df, f"{root}/{name}")
-        c = read_table(spark, f"{root}/{name}").select(F.lit(name).alias("table_name"))
+        c = read_table(spark, f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        c = c.select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
-    return counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts
 
 
 def account_range_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two account sources as extracted in 20 ACC_NO slices between 1 and
-    999999.  The bounds only divide the work: each row is tagged with the one
-    slice whose predicate takes it (NULL and out-of-range keys included), so
-    every row arrives once.  A database source is read the same way by
-    ``read_jdbc_range_partitioned``; a file source is already split by file,
-    so no rows are moved to honour the slices."""
+    999999, one filtered scan a slice.  The bounds only divide the work: the first
+    slice also takes NULL and lower keys, the last all higher ones, so every row
+    arrives once.  ``read_jdbc_range_partitioned`` reads a database the same way."""
     parts = []
     for name, value in (("accounts", "STATUS"), ("account_details", "TYPE")):
-        df = read_source(spark, source_dir, name)
-        sliced = df.withColumn("_slice", range_slice_column("ACC_NO", 1, 999999, 20))
-        parts.append(
-            sliced.select(
-                F.lit(name).alias("source"), "ACC_NO", "DATE", F.col(value).alias("value"), "LOAD_TS"
-            )
+        df = read_source(spark, source_dir, name).select(
+            F.lit(name).alias("source"), "ACC_NO", "DATE", F.col(value).alias("value"), "LOAD_TS"
         )
-    return parts[0].unionByName(parts[1])
+        parts += [df.where(rule) for rule in range_slice_predicates("ACC_NO", 1, 999999, 20)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def lake_run(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

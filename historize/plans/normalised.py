@@ -92,25 +92,28 @@ def account_details(status: DataFrame, details: DataFrame) -> DataFrame:
     return keyed.select("details_id", "account_id", "record_date", "account_type", "status")
 
 
+#: The six tables, by table name, in parent-before-child order.
+ENTITIES = {
+    "person": lambda m: person(m.links, m.profile, m.iden),
+    "account": lambda m: account(m.links, m.accounts, m.account_details),
+    "person_account": lambda m: person_account(m.links),
+    "person_profile": lambda m: person_profile(m.dim_person),
+    "person_iden": lambda m: person_iden(m.iden),
+    "account_details": lambda m: account_details(m.accounts, m.account_details),
+}
+
+
 def entities(model: BankingModel) -> dict[str, DataFrame]:
-    """The six tables, by table name, in parent-before-child order."""
-    return {
-        "person": person(model.links, model.profile, model.iden),
-        "account": account(model.links, model.accounts, model.account_details),
-        "person_account": person_account(model.links),
-        "person_profile": person_profile(model.dim_person),
-        "person_iden": person_iden(model.iden),
-        "account_details": account_details(model.accounts, model.account_details),
-    }
+    return {name: build(model) for name, build in ENTITIES.items()}
 
 
 def write_model(spark: SparkSession, model: BankingModel, root: str, namespace: str = NAMESPACE) -> DataFrame:
     """Replace the six tables as ``namespace.<table>`` stored under ``root``;
     returns table_name and row_count, counted from the stored tables."""
     counts = []
-    for name, df in entities(model).items():
+    for name, build in ENTITIES.items():
         table = f"{namespace}.{name}"
-        save_catalog_table(df, table, f"{root}/{name}")
+        save_catalog_table(build(model), table, f"{root}/{name}")
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
@@ -121,37 +124,41 @@ def write_model(spark: SparkSession, model: BankingModel, root: str, namespace:
 
 # ---------------------------------------------------------------- jobs over a source folder
 
+def _entity(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Write one table of the model and return it as read back."""
+    df = ENTITIES[name](BankingModel(spark, source_dir))
+    save_catalog_table(df, f"{NAMESPACE}.{name}", f"{work_root(spark, NAMESPACE)}/{name}")
+    return spark.table(f"{NAMESPACE}.{name}")
+
+
 def person_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person: every known person id."""
-    m = BankingModel(spark, source_dir)
-    return person(m.links, m.profile, m.iden)
+    return _entity(spark, source_dir, "person")
 
 
 def account_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account: every known account number."""
-    m = BankingModel(spark, source_dir)
-    return account(m.links, m.accounts, m.account_details)
+    return _entity(spark, source_dir, "account")
 
 
 def person_account_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person_Account: distinct person-account pairs."""
-    return person_account(BankingModel(spark, source_dir).links)
+    return _entity(spark, source_dir, "person_account")
 
 
 def person_profile_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person_Profile: name history with a NULL open end."""
-    return person_profile(BankingModel(spark, source_dir).dim_person)
+    return _entity(spark, source_dir, "person_profile")
 
 
 def person_iden_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person_Iden: identifiers from their first sighting."""
-    return person_iden(BankingModel(spark, source_dir).iden)
+    return _entity(spark, source_dir, "person_iden")
 
 
 def account_details_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account_Details: same-day status and type pairings."""
-    m = BankingModel(spark, source_dir)
-    return account_details(m.accounts, m.account_details)
+    return _entity(spark, source_dir, "account_details")
 
 
 def model_build(spark: SparkSession, source_dir: str) -> DataFrame:

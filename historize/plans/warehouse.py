@@ -35,6 +35,7 @@ from historize.sources.storage import (
     VersionedStore,
     append_table,
     read_table,
+    replace_partition,
     replace_partitions,
 )
 from historize.specs import WAREHOUSE_FACT_COLUMNS
@@ -166,11 +167,14 @@ def fact_day_rows(bridge_df: DataFrame, persons: DataFrame, accounts: DataFrame,
     )
 
 
-def load_fact_day(fact_path: str, day_rows: DataFrame, append: bool = False) -> None:
+def load_fact_day(fact_path: str, day_rows: DataFrame, append: bool = False, day=None) -> None:
     """Store a day's rows in a fact partitioned by date_sk: replace only that
-    day's partition (default), or append another copy (``append=True``)."""
+    day's partition (default), or append another copy (``append=True``).  With the
+    ``day`` given, a load without rows empties its partition."""
     if append:
         append_table(day_rows, fact_path, ["date_sk"])
+    elif day is not None:
+        replace_partition(day_rows, fact_path, "date_sk", int(str(day)[:10].replace("-", "")))
     else:
         replace_partitions(day_rows, fact_path, ["date_sk"])
 
@@ -179,8 +183,8 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     fs = FileSystem(spark)
     if not fs.exists(fact_path):
         return spark.createDataFrame([], "date_sk int, person_sk bigint, account_sk bigint, status_flag int")
-    df = read_table(spark, fact_path)
-    return df.select(F.col("date_sk").cast("int"), "person_sk", "account_sk", F.col("status_flag").cast("int"))
+    schema = "date_sk int, person_sk bigint, account_sk bigint, status_flag int"
+    return read_table(spark, fact_path, schema=schema).select(*WAREHOUSE_FACT_COLUMNS)
 
 
 def calendar(spark: SparkSession) -> DataFrame:
@@ -252,7 +256,7 @@ def run_warehouse_load(
     )
     step("dim_person_iden", lambda: append_identifiers(prev("dim_person_iden"), b["person_iden"], persons))
     day = fact_day_rows(bridge_df, persons, accounts, calendar(spark), as_of)
-    load_fact_day(fact_path(state_root), day)
+    load_fact_day(fact_path(state_root), day, day=as_of)
     if stop_after == "fact":
         raise RunStopped("fact")
     store.publish()

@@ -22,6 +22,7 @@ from historize.specs import DIM_ACCOUNT_COLUMNS, DIM_PERSON_COLUMNS
 
 CUTOFF = "2025-01-01 00:00:00"
 AS_OF = "2026-06-30"
+LAST_MONTH = dt.date(2026, 6, 1)
 
 
 def _batch(model: BankingModel, cutoff: str) -> dict[str, DataFrame]:
@@ -230,7 +231,8 @@ def fact_day_appended(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 
 # ---------------------------------------------------------------- whole loads
 
-STATE_AS_OF = "2024-12-31"
+def _day_before(cutoff: str) -> str:
+    return str(dt.date.fromisoformat(cutoff[:10]) - dt.timedelta(days=1))
 
 
 def _initial_state(spark, sources, root: str, cutoff: str, as_of: str) -> str:
@@ -258,7 +260,7 @@ def warehouse_run(
     state the lake builds from earlier rows; returns the fact after the load."""
     sources = read_sources(spark, source_dir)
     root = root or work_root(spark, "warehouse")
-    initial = _initial_state(spark, sources, root, cutoff, STATE_AS_OF)
+    initial = _initial_state(spark, sources, root, cutoff, _day_before(cutoff))
     batch = {n: landed_from(df, cutoff) for n, df in sources.items()}
     wh.run_warehouse_load(
         spark, f"{root}/state", initial, batch, as_of, _load_id(initial, cutoff, as_of), stop_after=stop_after
@@ -280,21 +282,23 @@ def warehouse_run_replayed(spark: SparkSession, source_dir: str, cutoff: str = C
     return warehouse_run(spark, source_dir, cutoff, as_of, root=root)
 
 
-def warehouse_backfilled_monthly(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Incremental loads once per landing month, January 2025 through June
-    2026, each with the month's last day as run date; returns the final fact."""
+def warehouse_backfilled_monthly(
+    spark: SparkSession, source_dir: str, cutoff: str = CUTOFF, last: dt.date = LAST_MONTH, root: str | None = None
+) -> DataFrame:
+    """Incremental loads once per landing month, from the cutoff through ``last``,
+    each with the month's last day as run date; returns the final fact.  Called
+    again with the ``root`` of a stopped run, it goes on after the last month done."""
     sources = read_sources(spark, source_dir)
-    root = work_root(spark, "warehouse_monthly")
-    initial = _initial_state(spark, sources, root, cutoff, STATE_AS_OF)
-    version = initial
-    month = dt.date(2025, 1, 1)
-    while month <= dt.date(2026, 6, 1):
+    root = root or work_root(spark, "warehouse_monthly")
+    initial = _initial_state(spark, sources, root, cutoff, _day_before(cutoff))
+    version, start = initial, cutoff
+    month = dt.date.fromisoformat(cutoff[:10]).replace(day=1)
+    while month <= last:
         nxt = _next_month(month)
         as_of = str(nxt - dt.timedelta(days=1))
-        batch = {n: landed_between(df, str(month), str(nxt)) for n, df in sources.items()}
+        batch = {n: landed_between(df, start, str(nxt)) for n, df in sources.items()}
         version = wh.run_warehouse_load(
             spark, f"{root}/state", version, batch, as_of, _load_id(initial, f"m{month:%Y-%m}")
         )
-        month = nxt
+        month, start = nxt, str(nxt)
     return wh.read_state(spark, f"{root}/state", "fact")
-

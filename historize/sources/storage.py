@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class RunStopped(RuntimeError):
@@ -86,6 +89,25 @@ class FileSystem:
         return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
+_LEAST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def many_write_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let a small table that is written to many partition folders keep several
+    tasks.  Adaptive execution would merge it into one, which creates folder
+    after folder; large tables have many tasks either way."""
+    before = spark.conf.get(_LEAST_PARTITION, None)
+    spark.conf.set(_LEAST_PARTITION, "16k")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LEAST_PARTITION)
+        else:
+            spark.conf.set(_LEAST_PARTITION, before)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -96,12 +118,12 @@ def write_table(
     """Write ``df`` to ``path``.  Partitioned writes first rebalance on the
     partition columns, so each partition value lands in few files while
     adaptive execution still splits an oversized value."""
-    if partition_by:
+    if not partition_by:
+        df.write.mode(mode).format(fmt).save(path)
+        return
+    with many_write_tasks(df.sparkSession):
         df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode(mode).partitionBy(*partition_by)
-    else:
-        writer = df.write.mode(mode)
-    writer.format(fmt).save(path)
+        df.write.mode(mode).partitionBy(*partition_by).format(fmt).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
@@ -116,12 +138,24 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: int | str, fmt: str = "parquet") -> None:
+    """Make the rows of ``df`` with ``column`` = ``value`` the whole content of
+    that partition; without such rows the partition is empty afterwards."""
+    rows = df.where(F.col(column) == F.lit(value)).drop(column)
+    rows.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{column}={value}")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     write_table(df, path, partition_by, fmt, mode="append")
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_table(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None
+) -> DataFrame:
+    """Read a stored table.  With its ``schema`` given, a partitioned table without
+    any rows can be read too, and no file is opened to learn the columns."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(path)
 
 
 def write_bucketed(
@@ -151,11 +185,12 @@ def save_catalog_table(
     spark = df.sparkSession
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-    writer = df.write.mode(mode).option("path", path)
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode(mode).option("path", path).partitionBy(*partition_by)
-    writer.format("parquet").saveAsTable(table)
+    if not partition_by:
+        df.write.mode(mode).option("path", path).format("parquet").saveAsTable(table)
+        return
+    with many_write_tasks(spark):
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).option("path", path)
+        writer.partitionBy(*partition_by).format("parquet").saveAsTable(table)
 
 
 def month_of(col: str):

@@ -111,6 +111,9 @@ CURATED_COLUMNS: dict[str, tuple[str, ...]] = {
     "person_iden": ("person_id", "eff_date", "id_value", "id_type"),
 }
 
+# Types of curated columns that are not text.
+CURATED_TYPES = {"acc_no": "bigint", "eff_date": "date"}
+
 # Columns whose combination is unique in each curated table.
 CURATED_DEDUP: dict[str, tuple[str, ...]] = {
     "accounts": ("acc_no", "eff_date", "acc_status"),
