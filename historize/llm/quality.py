@@ -85,12 +85,10 @@ class Grader:
 
     def odds(self, rows: list[tuple]) -> np.ndarray:
         """Log odds of good quality, by text and by metadata."""
-        found = np.column_stack(
-            [
-                predicted(self.views.text(rows), self._text),
-                predicted(self.views.metadata(rows), self._metadata),
-            ]
-        )
+        return self.odds_of(self.views.text(rows), self.views.metadata(rows))
+
+    def odds_of(self, text: np.ndarray, metadata: np.ndarray) -> np.ndarray:
+        found = np.column_stack([predicted(text, self._text), predicted(metadata, self._metadata)])
         found = np.clip(found, 1e-6, 1 - 1e-6)
         return np.log(found / (1 - found))
 
@@ -99,20 +97,19 @@ class Grader:
 
 
 def _co_trained(
-    rows: list[tuple], good: np.ndarray, pool: list[tuple], rounds: int, share: float
+    known: list[np.ndarray], good: np.ndarray, unknown: list[np.ndarray], rounds: int, share: float
 ) -> Grader:
-    views = Views()
-    known = [views.text(rows), views.metadata(rows)]
-    unknown = [views.text(pool), views.metadata(pool)] if pool else [k[:0] for k in known]
-    marked = [np.full(len(pool), np.nan), np.full(len(pool), np.nan)]  # by the other view
+    """``known`` and ``unknown`` hold the features of both views."""
+    pool = len(unknown[0])
+    marked = [np.full(pool, np.nan), np.full(pool, np.nan)]  # by the other view
     weights = [logistic(x, good) for x in known]
     for _ in range(rounds if pool else 0):
         for view in (0, 1):
             sure = predicted(unknown[view], weights[view])
             fresh = np.flatnonzero(np.isnan(marked[1 - view]))
             order = fresh[np.argsort(sure[fresh], kind="stable")]
-            bad = order[: int(share * len(pool) * (1 - good.mean()))]
-            fine = order[len(order) - int(share * len(pool) * good.mean()) :]
+            bad = order[: int(share * pool * (1 - good.mean()))]
+            fine = order[len(order) - int(share * pool * good.mean()) :]
             marked[1 - view][bad[sure[bad] < 0.1]] = 0
             marked[1 - view][fine[sure[fine] > 0.9]] = 1
         for view in (0, 1):
@@ -124,6 +121,23 @@ def _co_trained(
     return Grader(*weights)
 
 
+def _features(cases: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The labels and both views' features of the rows, made where the texts are."""
+
+    def seen(rows: Iterator[tuple]) -> Iterator[tuple]:
+        views = Views()
+        for batch in batches(rows):
+            found = [row[2:] for row in batch]
+            both = zip(views.text(found).tolist(), views.metadata(found).tolist(), strict=True)
+            for (doc_id, label, *_), (text, metadata) in zip(batch, both, strict=True):
+                yield doc_id, label, text, metadata
+
+    schema = "doc_id long, label double, text array<double>, metadata array<double>"
+    found = sorted(map(tuple, map_rows(cases, seen, schema).collect()))
+    labels, views = np.array([row[1] for row in found]), [[row[i] for row in found] for i in (2, 3)]
+    return labels, [np.array(view) for view in views]
+
+
 def learn(
     docs: DataFrame, labels: DataFrame, rows: int = 2000, pool: int = 4000, rounds: int = 5
 ) -> Grader | None:
@@ -135,23 +149,17 @@ def learn(
     """
     known = labels.where("quality is not null").where(~held_out()).select("doc_id", "quality")
     chosen = F.broadcast(sample(known.distinct(), "quality", rows))
-    columns = ["doc_id", *COLUMNS]
-    labelled = docs.select(columns).join(chosen, "doc_id").sort("doc_id", "text")
-    found = [tuple(row) for row in labelled.select(*COLUMNS, "quality").toLocalIterator()]
-    if not found:
+    labelled = docs.select("doc_id", *COLUMNS).join(chosen, "doc_id")
+    good, cases = _features(labelled.select("doc_id", F.col("quality").cast("double"), *COLUMNS))
+    if not len(good):
         return None
-    others = sample(docs.select(*columns, F.lit(1).alias("_all")).where(~held_out()), "_all", pool)
-    others = others.join(chosen.select("doc_id"), "doc_id", "left_anti").sort("doc_id", "text")
-    unlabelled = [tuple(row) for row in others.select(COLUMNS).toLocalIterator()]
-    good = np.array([row[-1] for row in found], float)
-    cases = [row[:-1] for row in found]
-    aside = np.arange(len(cases)) % 3 == 2
-    grader = _co_trained(
-        [c for c, a in zip(cases, aside, strict=True) if not a], good[~aside], unlabelled, rounds, 0.1
-    )
+    others = docs.where(~held_out()).select("doc_id", F.lit(0.0).alias("label"), *COLUMNS)
+    others = sample(others, "label", pool).join(chosen.select("doc_id"), "doc_id", "left_anti")
+    _, unlabelled = _features(others.select("doc_id", "label", *COLUMNS))
+    aside = np.arange(len(good)) % 3 == 2
+    grader = _co_trained([view[~aside] for view in cases], good[~aside], unlabelled, rounds, 0.1)
     if aside.any():
-        odds = grader.odds([c for c, a in zip(cases, aside, strict=True) if a])
-        grader.combined = logistic(odds, good[aside])
+        grader.combined = logistic(grader.odds_of(*[view[aside] for view in cases]), good[aside])
     return grader
 
 
