@@ -191,7 +191,10 @@ def build_index(vectors: DataFrame, neighbours: int = 20, shard_rows: int = 4000
         )
 
     shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")
-    return points.withColumn("shard", shard).groupBy("shard").applyInArrow(indexed, INDEX)
+    # A graph takes long to build for its few bytes; a set number of partitions keeps shards in
+    # tasks of their own, which adaptive execution would merge by size.
+    spread = points.withColumn("shard", shard).repartition(shards, "shard")
+    return spread.groupBy("shard").applyInArrow(indexed, INDEX)
 
 
 def _opened(width: int, vectors: bytes, layers: list[int], neighbours: bytes) -> tuple[np.ndarray, Graph]:
