@@ -87,18 +87,6 @@ def range_slice_predicates(column: str, lower: int, upper: int, parts: int) -> l
     return preds
 
 
-def range_slice_column(column: str, lower: int, upper: int, parts: int):
-    """The slice number (0-based) each row falls into under
-    ``range_slice_predicates``; every row, NULL keys included, gets one."""
-    preds = range_slice_predicates(column, lower, upper, parts)
-    expr = None
-    for i, p in enumerate(preds[:-1]):
-        cond = F.expr(p)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    last = F.lit(len(preds) - 1)
-    return last if expr is None else expr.otherwise(last)
-
-
 def read_jdbc_range_partitioned(
     spark: SparkSession,
     url: str,
