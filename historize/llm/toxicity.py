@@ -8,7 +8,9 @@ the odds of the two tags, for many chains at once.
 
 Only whole documents are labelled.  Words for training are therefore tagged first:
 toxic are those in toxic documents with a feature that occurs in toxic documents
-far more often than chance allows.
+far more often than chance allows.  These tell-tale features are counted over all
+labelled documents, so that insults of a rare language are found too, and count as
+evidence of their own, also in words that the field has not seen.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from historize.llm.tables import batches, map_rows
+from historize.llm.tables import batches, map_rows, stored
 from historize.llm.training import held_out, logistic, predicted, sample
 from historize.llm.words import WordValues, letters, sums
 
@@ -31,18 +33,31 @@ FEATURES = 1 << 18
 BEGINNINGS = (4, 5, 6)
 
 
-def features(words: list[str]) -> np.ndarray:
-    """The hashed features of each word: itself and its beginnings.  Slot 0 is none."""
+def marks(words: list[str]) -> np.ndarray:
+    """Hashes of each word's features: itself and its beginnings.  0 is none."""
     out = np.zeros((len(words), 1 + len(BEGINNINGS)), np.int64)
     for i, word in enumerate(map(letters, words)):
         if word:
-            out[i, 0] = 1 + xxhash.xxh32_intdigest(word) % (FEATURES - 1)
+            out[i, 0] = 1 + (xxhash.xxh64_intdigest(word) >> 2)
             for j, n in enumerate(BEGINNINGS, start=1):
                 if len(word) >= n:
-                    out[i, j] = 1 + xxhash.xxh32_intdigest(word[:n] + "-") % (FEATURES - 1)
+                    out[i, j] = 1 + (xxhash.xxh64_intdigest(word[:n] + "-") >> 2)
     return out
 
 
+def features(words: list[str], telling: np.ndarray) -> np.ndarray:
+    """The slots of each word's features; the first is 1 if one of them is in ``telling``.
+
+    ``telling`` is sorted.  Slot 0 is none.
+    """
+    found = marks(words)
+    known = np.zeros(len(found), bool)
+    if len(telling):
+        at = np.minimum(np.searchsorted(telling, found), len(telling) - 1)
+        known = (telling[at] == found).any(axis=1)
+    return np.column_stack([known, np.where(found, 2 + found % (FEATURES - 2), 0)])
+
+
 class Chains:
     """Where the words of several texts stand in chains of bounded length."""
 
@@ -81,8 +96,8 @@ def _passes(odds: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tuple[np
 class Tagger:
     """Tags toxic words and scores documents; made by ``learn``."""
 
-    def __init__(self, weights: np.ndarray, moves: np.ndarray):
-        self._weights, self._moves = weights, moves
+    def __init__(self, weights: np.ndarray, moves: np.ndarray, telling: np.ndarray):
+        self._weights, self._moves, self._telling = weights, moves, telling
         self.scale = np.array([1.0, 0.0])
         self._values = None
 
@@ -90,7 +105,8 @@ class Tagger:
         return self.__dict__ | {"_values": None}
 
     def _evidence(self, words: list[str]) -> np.ndarray:
-        return np.exp(np.clip(self._weights[features(words)].sum(axis=1), -20, 20)).astype(float)
+        weights = self._weights[features(words, self._telling)].sum(axis=1)
+        return np.exp(np.clip(weights, -20, 20)).astype(float)
 
     def marginals(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability of being toxic, all texts in a row, and their lengths."""
@@ -112,34 +128,67 @@ class Tagger:
         return predicted(self.evidence(marginals, counts)[:, None], self.scale)
 
 
-def _tell_tale(found: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features stand in toxic documents too often for chance.
+def _counts(labelled: DataFrame) -> DataFrame:
+    """In how many documents each feature stands (held), and in how many toxic ones (hits)."""
 
-    By Chernoff's bound, with one false alarm in a hundred over all features.
+    def counted(rows: Iterator[tuple]) -> Iterator[tuple]:
+        values = WordValues(marks)
+        for batch in batches(rows):
+            words = [list(set(text.split())) for text, _ in batch]
+            toxic = np.array([label for _, label in batch])
+            document = np.repeat(np.arange(len(words)), [len(ws) for ws in words])
+            found = values([w for ws in words for w in ws])
+            kinds, at = np.unique(found, return_inverse=True)
+            pairs = np.unique(document[:, None] * len(kinds) + at.reshape(found.shape))
+            docs, at = np.divmod(pairs, max(len(kinds), 1))
+            held = np.bincount(at, minlength=len(kinds))
+            hits = np.bincount(at, toxic[docs], len(kinds)).astype(np.int64)
+            some = kinds != 0
+            yield kinds[some], held[some], hits[some]
+
+    schema = "feature array<long>, held array<long>, hits array<long>"
+    parts = map_rows(labelled.select("text", "toxic"), counted, schema, rows_out=1)
+    each = parts.select(F.inline(F.arrays_zip("feature", "held", "hits")))
+    return each.groupBy("feature").agg(F.sum("held").alias("held"), F.sum("hits").alias("hits"))
+
+
+def _tell_tale(labelled: DataFrame, least: float = 0.9, false: float = 0.05) -> np.ndarray:
+    """The features that stand in toxic documents too often for chance, sorted.
+
+    At least a share of ``least`` of a feature's documents is toxic.  Chernoff's
+    bound says how likely that is by chance; as many features are taken as keep
+    the expected share of chance finds among them below ``false``.
     """
-    pairs = np.unique(document[:, None] * FEATURES + found)
-    slots, docs = pairs % FEATURES, pairs // FEATURES
-    held = np.bincount(slots, minlength=FEATURES)
-    hits = np.bincount(slots, toxic[docs], FEATURES)
-    base = np.clip(toxic.mean(), 0.01, 0.99)
-    share = hits / np.maximum(held, 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nan_to_num(share * np.log(share / base))
-        gain += np.nan_to_num((1 - share) * np.log((1 - share) / (1 - base)))
-    telling = (share > max(0.95, base)) & (held * gain > np.log(100 * (held > 0).sum()))
-    telling[0] = False
-    return telling
-
-
-def _fit(words: list[list[str]], toxic: np.ndarray, steps: int) -> Tagger:
+    base = labelled.agg(F.avg("toxic")).first()[0]
+    if not 0 < base < 1:
+        return np.empty(0, np.int64)
+    share, all_features = F.col("hits") / F.col("held"), Observation()
+    gain = share * F.log(share / base) + F.when(
+        share < 1, (1 - share) * F.log((1 - share) / (1 - base))
+    ).otherwise(0)
+    tenths = F.floor(10 * F.least(F.col("held") * gain, F.lit(100.0))).cast("int")
+    counts = _counts(labelled).observe(all_features, F.count("*").alias("count"))
+    likely = counts.where(share >= max(least, base)).select("feature", tenths.alias("tenths"))
+    # Below this no number of finds is enough.
+    likely = stored(likely.where(F.col("tenths") >= int(-10 * np.log(false))), "toxic-features")
+    enough, taken = None, 0
+    for level, count in likely.groupBy("tenths").count().sort(F.desc("tenths")).collect():
+        taken += count
+        if all_features.get["count"] * np.exp(-level / 10) <= false * taken:
+            enough = level
+    if enough is None:
+        return np.empty(0, np.int64)
+    found = likely.where(F.col("tenths") >= enough).select("feature").toArrow()
+    return np.sort(found["feature"].to_numpy())
+
+
+def _fit(words: list[list[str]], toxic: np.ndarray, telling: np.ndarray, steps: int) -> Tagger:
     """Maximise the penalised likelihood of the tags by Adam steps over all chains."""
     counts = np.fromiter(map(len, words), np.int64, len(words))
     numbers: dict[str, int] = {}
     flat = np.fromiter((numbers.setdefault(w, len(numbers)) for ws in words for w in ws), np.int64)
-    table = features(list(numbers))
-    document = np.repeat(np.arange(len(words)), counts)
-    telling = _tell_tale(table[flat], document, toxic)
-    tags = telling[table].any(axis=1)[flat] & (toxic[document] > 0)
+    table = features(list(numbers), telling)
+    tags = (table[:, 0] == 1)[flat] & (np.repeat(toxic, counts) > 0)
     chains = Chains(counts)
     tagged, inside = chains.spread(tags).astype(float), chains.inside
     used, slots = np.unique(table, return_inverse=True)
@@ -174,17 +223,19 @@ def _fit(words: list[list[str]], toxic: np.ndarray, steps: int) -> Tagger:
         theta[0] *= used[0] != 0  # slot 0 stands for a missing feature
     weights = np.zeros(FEATURES, np.float32)
     weights[used] = theta[:-3]
-    return Tagger(weights, np.exp(theta[-3:]))
+    return Tagger(weights, np.exp(theta[-3:]), telling)
 
 
 def learn(docs: DataFrame, labels: DataFrame, rows: int = 1000, steps: int = 40) -> Tagger | None:
-    """Learn from about ``rows`` documents with each value of ``labels.toxic``.
+    """Learn which features are toxic from all labelled documents.
 
-    Held-out documents are left aside.  Without labelled texts the result is None.
+    The field itself is fitted to about ``rows`` documents with each value of
+    ``labels.toxic``.  Held-out documents are left aside.  Without labelled texts
+    the result is None.
     """
-    known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic")
-    chosen = F.broadcast(sample(known.distinct(), "toxic", rows))
-    found = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
+    known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic").distinct()
+    texts = docs.where("text is not null").select("doc_id", "text")
+    found = texts.join(F.broadcast(sample(known, "toxic", rows)), "doc_id")
     words, toxic = [], []
     for text, label in found.sort("doc_id", "text").select("text", "toxic").toLocalIterator():
         words.append(text.split())
@@ -192,7 +243,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 1000, steps: int = 40)
     if not words:
         return None
     truth = np.array(toxic)
-    tagger = _fit(words, truth, steps)
+    tagger = _fit(words, truth, _tell_tale(texts.join(known, "doc_id")), steps)
     evidence = tagger.evidence(*tagger.marginals(words))
     tagger.scale = logistic(evidence[:, None], truth)
     return tagger

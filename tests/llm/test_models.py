@@ -86,6 +86,23 @@ def test_toxic_documents_are_told_from_clean_ones(spark):
     assert len(told) == odd.count() and all(0 <= r.score <= 1 for r in told)
 
 
+def test_rare_insults_are_learned_from_all_labelled_documents(spark):
+    """On made-up texts; one toxic text in 25 has an insult that no other has."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(1500):
+        words = [f"{rnd.choice('bdgklm')}{rnd.choice('aeiou')}{rnd.choice('nrst')}" for _ in range(rnd.randrange(20, 90))]
+        if i % 3 == 0:
+            words.insert(rnd.randrange(len(words)), "zoquete" if i % 75 == 0 else "idiot")
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), rows=200)
+    unseen = spark.createDataFrame([(1, "ban zoquete dit"), (2, "ban kor dit")], "doc_id long, text string")
+    rare, clean = toxicity.tag(unseen, model).orderBy("doc_id").collect()
+    assert rare.score > 0.5 > clean.score
+    assert [(span.first, span.last) for span in rare.spans] == [(1, 1)]
+
+
 def test_toxic_spans_lie_within_the_text(spark, mid_dir):
     docs, labels = documents(spark, mid_dir), labels_of(spark, mid_dir)
     found = toxicity.tag(docs, toxicity.learn(docs, labels)).where("size(spans) > 0").join(docs, "doc_id")
