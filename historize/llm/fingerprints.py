@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing.
 
-A text's words are hashed in runs of ``run_words``.  Of every ``window`` consecutive
-run hashes the least is chosen, the rightmost if several are equal, and kept with its
-position.  Any stretch of ``run_words`` + ``window`` - 1 words that two texts share
-therefore leaves a common hash in both fingerprints.
+A text's characters are hashed in runs of ``run_chars``.  Of every ``window``
+consecutive run hashes the least is chosen, the rightmost if several are equal, and
+kept with its position.  Any stretch of ``run_chars`` + ``window`` - 1 characters that
+two texts share therefore leaves a common hash in both fingerprints, in any script and
+with or without spaces.
 
 Everything is a DataFrame expression: hash and position share one number, so that
 the minimum of the numbers is the rightmost minimum of the hashes.
@@ -20,25 +21,29 @@ _LAST = 2**31 - 1
 
 
 def with_fingerprint(
-    df: DataFrame, text: str, name: str, run_words: int = 5, window: int = 8
+    df: DataFrame, text: str, name: str, run_chars: int = 10, window: int = 16
 ) -> DataFrame:
     """Add column ``name``, the fingerprint of column ``text``, to the rows of ``df``.
 
     A fingerprint is an array of numbers in order of position; ``hashes`` and
-    ``positions`` take it apart.  Words are what white space separates.  A text of
-    fewer words than a run has one hash; a null text or one without words has an
-    empty fingerprint.
+    ``positions`` take it apart.  White space counts as one space between words and
+    as nothing at the ends.  A text shorter than a run has one hash; a null text or
+    one of white space has an empty fingerprint.
     """
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\r\f\v"))
-    words = F.when(trimmed != "", F.split(trimmed, r"\s+")).otherwise(F.array().cast("array<string>"))
+    spaced = F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
 
-    def run(_: Column, i: Column) -> Column:
-        following = [F.get(name, i + j) for j in range(run_words)]
-        return F.shiftleft(F.hash(*following).cast("long"), 32) + (_LAST - i)
+    def runs(coded: Column) -> Column:
+        def run(i: Column) -> Column:
+            found = F.hash(F.substring(coded, 4 * i + 1, F.lit(4 * run_chars)))
+            return F.shiftleft(found.cast("long"), 32) + (_LAST - i)
 
-    df = df.withColumn(name, F.transform(words, lambda word: F.hash(word)))
-    runs = F.greatest(F.size(name) - (run_words - 1), F.lit(1))
-    df = df.withColumn(name, F.slice(F.transform(name, run), 1, runs))
+        last = F.greatest((F.length(coded) / 4).cast("int") - run_chars, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), run)
+
+    # Four bytes a character, so that a run is found without reading the text before it.
+    # As the item of an array the text is coded once, not again for every run.
+    coded = F.filter(F.array(F.encode(spaced, "UTF-32")), lambda x: F.length(x) > 0)
+    df = df.withColumn(name, F.flatten(F.transform(coded, runs)))
     reach = 1
     while reach < window:  # each minimum reaches over up to twice as many runs
         step = min(reach, window - reach)
@@ -54,7 +59,7 @@ def hashes(fingerprint: str | Column) -> Column:
 
 
 def positions(fingerprint: str | Column) -> Column:
-    """The first word of each chosen run, counted from 0."""
+    """The first character of each chosen run, counted from 0."""
     return F.transform(fingerprint, lambda x: (_LAST - x.bitwiseAND(_LAST)).cast("int"))
 
 
@@ -89,7 +94,8 @@ def with_next(
     firsts = firsts.agg(F.min_by(F.struct(*columns), order[1]).alias("first"))
 
     inside = Window.partitionBy("range").orderBy(*order)
-    following = prepare(docs).select(
+    # Dealt before they are prepared, so that only the rows themselves are moved.
+    following = prepare(docs.repartition("range")).select(
         "*",
         F.lead("doc_id").over(inside).isNull().alias("last"),
         *[F.lead(c).over(inside).alias(f"next_{c}") for c in columns],
