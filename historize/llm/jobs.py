@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from historize.llm import fingerprints, language, near_duplicates, neighbours, packing, pieces
-from historize.llm import quality, repeated_passages, toxicity, wavelet
+from historize.llm import quality, repeated_passages, sharding, toxicity, wavelet
 from historize.llm.tables import documents, stored
 from historize.llm.training import held_out
 from historize.session import checkpoint_root, work_root
@@ -123,3 +123,19 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def equal_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deal the corpus into 8 shards of near equal bytes; digest each document read back."""
+    checkpoint_root(spark)
+    path = work_root(spark, "shards")
+    sharding.write_shards(documents(spark, sf_dir), path, shards=8)
+    return sharding.read_shards(spark, path).select(
+        "doc_id",
+        sharding.size("text").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
