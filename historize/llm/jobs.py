@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from historize.llm import fingerprints, language, near_duplicates, neighbours, packing, pieces
+from historize.llm import alignment, fingerprints, language, near_duplicates, neighbours, packing, pieces
 from historize.llm import quality, repeated_passages, sharding, toxicity, wavelet
 from historize.llm.tables import documents, stored
 from historize.llm.training import held_out
@@ -139,3 +139,14 @@ def equal_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies in every document, and weigh its links
+    by how often the corpus holds them."""
+    found = alignment.index(
+        documents(spark, sf_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
+    return alignment.document_scores(found, alignment.pair_counts(found)).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
