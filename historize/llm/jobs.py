@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from historize.llm import alignment, fingerprints, language, near_duplicates, neighbours, packing, pieces
-from historize.llm import quality, repeated_passages, sharding, toxicity, wavelet
+from historize.llm import alignment, filter_audit, fingerprints, language, near_duplicates, neighbours
+from historize.llm import packing, pieces, quality, repeated_passages, sharding, toxicity, wavelet
 from historize.llm.tables import documents, stored
 from historize.llm.training import held_out
 from historize.session import checkpoint_root, work_root
@@ -150,3 +150,8 @@ def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alignment.document_scores(found, alignment.pair_counts(found)).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source, in each of their 120 orders."""
+    return filter_audit.audit(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
