@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from historize.plans import gold
+from historize.plans import gold, typed_warehouse
 from historize.plans import warehouse as wh
 from historize.plans.model import BankingModel
 from historize.session import work_root
@@ -302,3 +302,18 @@ def warehouse_backfilled_monthly(
         )
         month, start = nxt, str(nxt)
     return wh.read_state(spark, f"{root}/state", "fact")
+
+
+def warehouse_created(spark: SparkSession, source_dir: str, as_of: str = AS_OF, database: str = "warehouse") -> DataFrame:
+    """Create the six typed warehouse tables, fill them from a full build of the
+    sources and quarantine what breaks their constraints; returns rows per table."""
+    m = BankingModel(spark, source_dir)
+    tables = {
+        "dim_date": wh.calendar(spark),
+        "dim_person": m.dim_person,
+        "dim_account": m.dim_account,
+        "dim_person_iden": m.dim_person_iden,
+        "bridge_person_account": m.bridge,
+        "fact_account_snapshot": m.fact(as_of),
+    }
+    return typed_warehouse.initial_load(spark, tables, database, work_root(spark, database))

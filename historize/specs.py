@@ -128,3 +128,40 @@ DIM_ACCOUNT_COLUMNS = ("account_sk", "acc_no", "acc_status", "acc_type", "start_
 DIM_IDEN_COLUMNS = ("iden_sk", "person_sk", "id_value", "id_type", "start_date")
 FACT_COLUMNS = ("snapshot_date", "date_sk", "person_sk", "account_sk", "status_flag")
 WAREHOUSE_FACT_COLUMNS = ("date_sk", "person_sk", "account_sk", "status_flag")
+
+_D, _I, _B = T.DateType(), T.IntegerType(), T.ByteType()
+
+# The typed warehouse tables.  Every column is required; a text column holds at
+# most its declared number of characters.
+WAREHOUSE_TABLES: dict[str, dict[str, T.DataType]] = {
+    "dim_date": {
+        "date_sk": _I, "full_date": _D, "day_num": _B, "month_num": _B,
+        "month_name": T.VarcharType(10), "quarter_num": _B, "year_num": T.ShortType(),
+    },
+    "dim_person": {
+        "person_sk": _L, "person_id": T.VarcharType(10), "person_name": T.VarcharType(100),
+        "start_date": _D, "end_date": _D, "is_current": _B,
+    },
+    "dim_account": {
+        "account_sk": _L, "acc_no": _L, "acc_status": T.VarcharType(20), "acc_type": T.VarcharType(10),
+        "start_date": _D, "end_date": _D, "is_current": _B,
+    },
+    "dim_person_iden": {
+        "iden_sk": _L, "person_sk": _L, "id_value": T.VarcharType(50), "id_type": T.VarcharType(20),
+        "start_date": _D,
+    },
+    "bridge_person_account": {"person_sk": _L, "account_sk": _L},
+    "fact_account_snapshot": {"person_sk": _L, "account_sk": _L, "status_flag": _B, "date_sk": _I},
+}
+
+# What a column holds when an insert leaves it out.
+WAREHOUSE_DEFAULTS = {"is_current": 1}
+
+# Columns that must point at a loaded row of another table, by its column of the same name.
+WAREHOUSE_REFERENCES: dict[str, dict[str, str]] = {
+    "dim_person_iden": {"person_sk": "dim_person"},
+    "bridge_person_account": {"person_sk": "dim_person", "account_sk": "dim_account"},
+    "fact_account_snapshot": {"person_sk": "dim_person", "account_sk": "dim_account", "date_sk": "dim_date"},
+}
+
+WAREHOUSE_PARTITIONS = {"fact_account_snapshot": ["date_sk"]}
