@@ -61,6 +61,17 @@ def dim_account(status: DataFrame, details: DataFrame) -> DataFrame:
     return scd2_build(pairs, ACCOUNT_KEYS, "eff_date", ACCOUNT_TRACKED, "account_sk")
 
 
+def person_versions(profile: DataFrame) -> DataFrame:
+    """The name versions of ``dim_person`` without surrogate keys."""
+    days = reduce_per_day(profile, PERSON_KEYS, "eff_date", PERSON_TRACKED)
+    return scd2_versions(days, PERSON_KEYS, "eff_date", PERSON_TRACKED)
+
+
+def account_versions(status: DataFrame, details: DataFrame) -> DataFrame:
+    """The status and type versions of ``dim_account`` without surrogate keys."""
+    return scd2_versions(same_day_pairs(status, details), ACCOUNT_KEYS, "eff_date", ACCOUNT_TRACKED)
+
+
 def dim_account_aligned(status: DataFrame, details: DataFrame) -> DataFrame:
     """Account versions where a status or a type change on any day opens a
     version, the other side carried forward from its latest earlier day

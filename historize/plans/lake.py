@@ -54,12 +54,12 @@ def raw_partitioning(name: str) -> list[str] | None:
     return [RAW_DAY] if name in DATED_SOURCES else None
 
 
-def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A raw-zone table read back in its source shape."""
     stored = spark.createDataFrame([], SOURCE_SCHEMAS[name]).schema
     if name in DATED_SOURCES:
         stored = stored.add(RAW_DAY, DateType())
-    return check_schema(read_table(spark, path, schema=stored), name)
+    return check_schema(read_table(spark, path, fmt, stored), name)
 
 
 def read_curated(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -69,19 +69,28 @@ def read_curated(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_table(spark, path, schema=schema).select(*columns)
 
 
-def ingest_raw(sources: dict[str, DataFrame], root: str) -> DataFrame:
+def ingest_raw(sources: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:
     """Copy the sources unchanged into ``root/<name>``, dated tables partitioned
     by day, replacing earlier copies; returns table_name, source_rows and
     raw_rows counted from the source and from the copy read back."""
     spark = next(iter(sources.values())).sparkSession
-    for name, df in sources.items():
-        write_table(raw_copy(df, name), f"{root}/{name}", raw_partitioning(name))
+    write_side_by_side(
+        spark, {f"{root}/{n}": (raw_copy(df, n), raw_partitioning(n)) for n, df in sources.items()}, fmt
+    )
     return copy_counts(
         {n: df for n, df in sources.items()},
-        {n: read_raw(spark, f"{root}/{n}", n) for n in sources},
+        {n: read_raw(spark, f"{root}/{n}", n, fmt) for n in sources},
     )
 
 
+def write_side_by_side(
+    spark: SparkSession, tables: dict[str, tuple[DataFrame, list[str] | None]], fmt: str = "parquet"
+) -> None:
+    """Replace the table at each path by its rows, partitioned as given, all at a time."""
+    with many_write_tasks(spark), ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda t: write_table(t[1][0], t[0], t[1][1], fmt), tables.items()))
+
+
 def copy_counts(sources: dict[str, DataFrame], copies: dict[str, DataFrame]) -> DataFrame:
     """Row counts of each source and its copy; an empty table has a row too."""
 
@@ -185,6 +194,47 @@ def lake_fact_with_keys(spark: SparkSession, store: VersionedStore) -> DataFrame
     )
 
 
+def rebuild_zones(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Rebuild the curated and gold zones under ``root`` from its ORC raw zone alone.
+
+    Reads ``root/raw/<name>`` (see ``ingest_raw``) and replaces ``root/curated/<name>``,
+    ``root/curated/rejects`` and ``root/gold/<name>`` in place, whether or not the raw
+    zone changed since they were written: a corrected rule reaches every table.  The
+    raw zone is only read, so a rebuild that was stopped can simply be started again.
+    Returns zone, table_name and row_count of each rebuilt table as read back.
+    """
+    raw = {n: read_raw(spark, f"{root}/raw/{n}", n, "orc") for n in SOURCE_NAMES}
+    curated, gold_zone = f"{root}/curated", f"{root}/gold"
+    tables = {f"{curated}/{n}": (curate.CURATORS[n](raw[n]), CURATED_PARTITION[n]) for n in SOURCE_NAMES}
+    write_side_by_side(spark, tables | {f"{curated}/rejects": (curate.rejects(raw), None)})
+
+    cur = {n: read_curated(spark, f"{curated}/{n}", n) for n in SOURCE_NAMES}
+    persons_path, accounts_path = f"{gold_zone}/dim_person", f"{gold_zone}/dim_account"
+    dims = {
+        persons_path: (gold.dim_person(cur["person_profile"]), None),
+        accounts_path: (gold.dim_account(cur["accounts"], cur["account_details"]), None),
+    }
+    write_side_by_side(spark, dims)
+    persons, accounts = read_table(spark, persons_path), read_table(spark, accounts_path)
+    bridge_path, fact_path = f"{gold_zone}/bridge_person_account", f"{gold_zone}/fact_account_snapshot"
+    tied = {
+        f"{gold_zone}/dim_person_iden": (gold.dim_person_iden(cur["person_iden"], persons), None),
+        bridge_path: (gold.bridge(cur["person"], persons, accounts, distinct=False), None),
+    }
+    write_side_by_side(spark, tied)
+    fact = gold.fact_snapshot(read_table(spark, bridge_path), persons, accounts, as_of)
+    write_table(fact, fact_path, ["snapshot_date"])
+
+    # A partitioned table without rows has no file to learn its columns from.
+    stored = {path: read_table(spark, path, schema=df.schema) for path, (df, _) in (tables | dims | tied).items()}
+    stored |= {f"{curated}/rejects": read_table(spark, f"{curated}/rejects"), fact_path: read_table(spark, fact_path, schema=fact.schema)}
+    counts = []
+    for path, df in stored.items():
+        zone, name = path.rsplit("/", 2)[1:]
+        counts.append(df.agg(F.count("*").alias("row_count")).select(F.lit(zone).alias("zone"), F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the lake's current version (e.g. 'gold/dim_person')."""
     return VersionedStore(spark, root, "").read_current(name)

@@ -242,9 +242,12 @@ def account_range_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def lake_run(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Full lake refresh for one run date; returns the fact with business keys."""
-    return run_lake(read_sources(spark, source_dir), work_root(spark, "lake"), as_of)
+def lake_run(spark: SparkSession, source_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """Full lake refresh for one run date; returns the fact with business keys.
+
+    Each run under the same ``root`` takes the place of the one before; without a
+    root the run gets a folder of its own below the session's shared folder."""
+    return run_lake(read_sources(spark, source_dir), root or work_root(spark, "lake"), as_of)
 
 
 def lake_run_after_stop(spark: SparkSession, source_dir: str, as_of: str = AS_OF, stop_after: str = "gold/dim_account") -> DataFrame:

@@ -63,10 +63,10 @@ def person_profile(dim_person: DataFrame) -> DataFrame:
     )
 
 
-def person_iden(iden: DataFrame) -> DataFrame:
+def first_sightings(iden: DataFrame) -> DataFrame:
     """One row per (person_id, id_value) from its earliest dated row, with
     that row's identifier type; persons without a profile are kept."""
-    first = (
+    return (
         iden.where(
             F.col("person_id").isNotNull() & F.col("id_value").isNotNull() & F.col("eff_date").isNotNull()
         )
@@ -74,7 +74,11 @@ def person_iden(iden: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("eff_date", "id_type")).alias("_first"))
         .select("person_id", "id_value", "_first.id_type", F.col("_first.eff_date").alias("start_date"))
     )
-    keyed = dense_key(first, ["person_id", "id_value"], "iden_id")
+
+
+def person_iden(iden: DataFrame) -> DataFrame:
+    """First sightings, numbered in (person_id, id_value) order."""
+    keyed = dense_key(first_sightings(iden), ["person_id", "id_value"], "iden_id")
     return keyed.select("iden_id", "person_id", "id_value", "id_type", "start_date")
 
 

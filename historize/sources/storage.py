@@ -10,6 +10,7 @@ cluster file system, not just the local disk.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -90,22 +91,32 @@ class FileSystem:
 
 
 _LEAST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_writers = threading.Lock()
+_writing = {"now": 0, "before": None}
 
 
 @contextmanager
 def many_write_tasks(spark: SparkSession) -> Iterator[None]:
     """Let a small table that is written to many partition folders keep several
     tasks.  Adaptive execution would merge it into one, which creates folder
-    after folder; large tables have many tasks either way."""
-    before = spark.conf.get(_LEAST_PARTITION, None)
-    spark.conf.set(_LEAST_PARTITION, "16k")
+    after folder; large tables have many tasks either way.
+
+    Writes may overlap: the first changes the setting and the last puts it back."""
+    with _writers:
+        if not _writing["now"]:
+            _writing["before"] = spark.conf.get(_LEAST_PARTITION, None)
+            spark.conf.set(_LEAST_PARTITION, "16k")
+        _writing["now"] += 1
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_LEAST_PARTITION)
-        else:
-            spark.conf.set(_LEAST_PARTITION, before)
+        with _writers:
+            _writing["now"] -= 1
+            if not _writing["now"]:
+                if _writing["before"] is None:
+                    spark.conf.unset(_LEAST_PARTITION)
+                else:
+                    spark.conf.set(_LEAST_PARTITION, _writing["before"])
 
 
 def write_table(
@@ -117,13 +128,15 @@ def write_table(
 ) -> None:
     """Write ``df`` to ``path``.  Partitioned writes first rebalance on the
     partition columns, so each partition value lands in few files while
-    adaptive execution still splits an oversized value."""
+    adaptive execution still splits an oversized value.  Overwriting replaces
+    the whole table, whatever the session says about single partitions."""
     if not partition_by:
         df.write.mode(mode).format(fmt).save(path)
         return
     with many_write_tasks(df.sparkSession):
-        df = df.hint("rebalance", *partition_by)
-        df.write.mode(mode).partitionBy(*partition_by).format(fmt).save(path)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).format(fmt).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:

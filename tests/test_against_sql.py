@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from historize.plans import lake_jobs, normalised, reference_sql, reference_sql_names
+from historize.plans import lake_jobs, load_log, normalised, reference_sql, reference_sql_names, reports
 
 from sqlcheck import assert_same_rows, sf_dir
 
@@ -34,6 +34,9 @@ JOBS = {
     "entity_person_profile": normalised.person_profile_entity,
     "fact_account_snapshot_build": lake_jobs.gold_fact,
     "iden_unmatched": lake_jobs.unmatched_identifiers,
+    "account_portfolio_monthly": reports.monthly_portfolio,
+    "lake_load_metrics": load_log.load_audited,
+    "person_account_history": reports.holdings_over_time,
     "person_accounts_on_date": lake_jobs.holders_on_date,
     "person_identifiers_current": lake_jobs.current_person_identifiers,
 }
