@@ -203,7 +203,12 @@ def rebuild_zones(spark: SparkSession, root: str, as_of) -> DataFrame:
     raw zone is only read, so a rebuild that was stopped can simply be started again.
     Returns zone, table_name and row_count of each rebuilt table as read back.
     """
-    raw = {n: read_raw(spark, f"{root}/raw/{n}", n, "orc") for n in SOURCE_NAMES}
+    return write_zones({n: read_raw(spark, f"{root}/raw/{n}", n, "orc") for n in SOURCE_NAMES}, root, as_of)
+
+
+def write_zones(raw: dict[str, DataFrame], root: str, as_of) -> DataFrame:
+    """Replace the curated and gold zones under ``root`` by those of ``raw``; see ``rebuild_zones``."""
+    spark = next(iter(raw.values())).sparkSession
     curated, gold_zone = f"{root}/curated", f"{root}/gold"
     tables = {f"{curated}/{n}": (curate.CURATORS[n](raw[n]), CURATED_PARTITION[n]) for n in SOURCE_NAMES}
     write_side_by_side(spark, tables | {f"{curated}/rejects": (curate.rejects(raw), None)})
