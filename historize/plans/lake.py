@@ -206,11 +206,15 @@ def rebuild_zones(spark: SparkSession, root: str, as_of) -> DataFrame:
     return write_zones({n: read_raw(spark, f"{root}/raw/{n}", n, "orc") for n in SOURCE_NAMES}, root, as_of)
 
 
-def write_zones(raw: dict[str, DataFrame], root: str, as_of) -> DataFrame:
-    """Replace the curated and gold zones under ``root`` by those of ``raw``; see ``rebuild_zones``."""
+def write_zones(
+    raw: dict[str, DataFrame], root: str, as_of, partitioning: dict[str, list[str] | None] = CURATED_PARTITION
+) -> DataFrame:
+    """Replace the curated and gold zones under ``root`` by those of ``raw``; see ``rebuild_zones``.
+
+    ``partitioning`` names the partition columns of curated tables, if they have any."""
     spark = next(iter(raw.values())).sparkSession
     curated, gold_zone = f"{root}/curated", f"{root}/gold"
-    tables = {f"{curated}/{n}": (curate.CURATORS[n](raw[n]), CURATED_PARTITION[n]) for n in SOURCE_NAMES}
+    tables = {f"{curated}/{n}": (curate.CURATORS[n](raw[n]), partitioning.get(n)) for n in SOURCE_NAMES}
     write_side_by_side(spark, tables | {f"{curated}/rejects": (curate.rejects(raw), None)})
 
     cur = {n: read_curated(spark, f"{curated}/{n}", n) for n in SOURCE_NAMES}
