@@ -7,11 +7,14 @@ therefore indexed four times, each time without one of its values, and every
 pair within that distance meets under some key.  At a similarity of 0.75, 16
 values differ on average, and more than 31 about once in 100,000 pairs.
 
-Documents that meet are not paired all with all.  A few rounds link the members
-of each key to one of them, and confirm those links on the full sets of
-shingles.  Only where a key then still holds separate groups are members of
-different groups compared with one another, so that no link between them is
-missed.
+Documents that meet are not paired all with all.  The members of each key are first
+compared with one of them, then with up to CENTRES more, and links are confirmed on
+the full sets of shingles.  Those compared with are the members that meet the most
+others under all their keys: among edited copies of one text that is the text itself,
+or the copies closest to it, to which nearly all others are linked.  Where a key then
+still holds separate groups, members of different groups are compared with one another
+if they share one of their rarest shingles, as any two sets so alike do.  So no link is
+missed, and texts that only have a common passage are not paired.
 """
 
 from __future__ import annotations
@@ -21,15 +24,20 @@ from functools import reduce
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from historize.llm.components import components
 from historize.llm.shingles import mixed, run_hashes, word_hashes
-from historize.llm.tables import map_rows, stored, text_bytes
+from historize.llm.tables import batches, map_rows, stored, text_bytes
 
 WORDS, LANES = 16, 4
 FARTHEST = 2 * WORDS - 1
+#: Shingles of which it is known that many texts have them; the others count as rare.
+#: More would save comparisons; the groups are the same with any number.
+COMMON = 200_000
+#: Members of a key that the rest are compared with in the second round.
+CENTRES = 8
 _LANE = [0xFFFF << 16 * lane for lane in range(LANES)]
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 63, WORDS * LANES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,7 +94,7 @@ def _distance(left: str, right: str) -> Column:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 75, rounds: int = 3
+    docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 75
 ) -> DataFrame:
     """Group documents linked by a similarity of their shingle sets.
 
@@ -119,8 +127,7 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
         "nodes",
     )
-    links = _links(texts, nodes, shingle_words, similarity_percent, rounds)
-    roots = components(links)
+    roots = _groups(texts, nodes, shingle_words, similarity_percent)
     labelled = (
         found.select("doc_id", "n_shingles", "node")
         .join(roots, "node", "left")
@@ -136,13 +143,13 @@ def near_duplicates(
     )
 
 
-def _links(
-    texts: DataFrame, nodes: DataFrame, size: int, percent: int, rounds: int
-) -> DataFrame:
-    """Confirmed links (a, b) that connect all nodes that any chain of links connects."""
+def _groups(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The root of every node that any chain of links connects to another (node, root)."""
     indexed = nodes.select("node", F.explode(_keys()).alias("key"))
-    met = indexed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    meeting = stored(indexed.join(met.where("low < high").select("key"), "key"), "meeting")
+    met = indexed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # A node has one row a key, 64 at most.
+    others = F.sum("members").over(Window.partitionBy("node")).alias("others")
+    meeting = stored(indexed.join(met, "key").select("node", "key", others), "meeting")
 
     sought = nodes.join(meeting.select("node").distinct(), "node", "left_semi").select("doc_id")
     wanted = meeting.select("node").distinct()
@@ -187,34 +194,77 @@ def _links(
             "a long, b long",
         )
 
-    links = None
-    mixed_keys = meeting.withColumn("root", F.col("node"))
-    for turn in range(rounds + 1):
-        if turn < rounds:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")
-            centres = mixed_keys.groupBy("key").agg(F.min(order).alias("centre"))
-            pairs = mixed_keys.join(centres, "key").where("root <> centre.root").select(
-                F.col("node").alias("a"), F.col("centre.node").alias("b")
-            )
+    groups = None
+    apart = meeting.withColumn("root", F.col("node"))
+    for centres in (1, CENTRES, None):
+        if centres:
+            slot = F.pmod(F.xxhash64("node"), F.lit(centres))
+            centre = F.max(F.struct("others", F.xxhash64("node").alias("order"), "node", "root")).alias("centre")
+            pairs = apart.join(apart.groupBy("key", slot.alias("slot")).agg(centre), "key")
+            pairs = pairs.where("root <> centre.root").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
         else:
-            other = mixed_keys.toDF("key", "b", "other")
-            pairs = mixed_keys.join(other, "key").where("root < other").select(
-                F.col("node").alias("a"), "b"
-            )
+            shared = _sharing_rare_shingles(sets, apart, percent)
+            main = shared.groupBy("shingle").agg(F.max(F.struct("others", "root")).alias("main"))
+            # Every pair of two groups has a member outside the shingle's main group.
+            outside = shared.join(main, "shingle").where("root <> main.root")
+            other = shared.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left")])
+            # Where two sets share their first shingle, they share no more than follow in both.
+            most = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+            pairs = outside.join(other, "shingle").where((F.col("root") != F.col("other_root")) & most)
+            pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = stored(confirmed(pairs), "links")
-        links = new if links is None else links.union(new)
-        if turn < rounds:
-            labelled = (
-                meeting.join(components(links), "node", "left")
-                .select("key", "node", F.coalesce("root", "node").alias("root"))
-            )
-            spread = labelled.groupBy("key").agg(
-                F.min("root").alias("low"), F.max("root").alias("high")
-            )
-            mixed_keys = stored(
-                labelled.join(spread.where("low < high").select("key"), "key"), "mixed-keys"
-            )
-            if mixed_keys.isEmpty():
+        pairs = stored(pairs, "candidates")
+        links = stored(confirmed(pairs), "links")
+        if groups is not None:  # what is known already counts as one link a node
+            links = links.union(groups.toDF("a", "b"))
+        groups = components(links)
+        if centres:
+            labelled = meeting.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            spread = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+            apart = stored(labelled.join(spread.where("low < high").select("key"), "key"), "apart")
+            if apart.isEmpty():
                 break
-    return links
+    return groups
+
+
+def _common_shingles(sets: DataFrame) -> np.ndarray:
+    """Up to COMMON shingles that many sets hold, from the rarest to the most common."""
+
+    def repeated(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for batch in batches(rows, most_rows=5000):
+            found = np.frombuffer(b"".join(s for (s,) in batch), "<i8")
+            shingles, counts = np.unique(found, return_counts=True)
+            often = counts > 1
+            yield from zip(shingles[often].tolist(), counts[often].tolist(), strict=True)
+
+    counts = map_rows(sets.select("shingles"), repeated, "shingle long, count long")
+    top = counts.groupBy("shingle").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle").limit(COMMON)
+    return np.array([r.shingle for r in top.collect()][::-1], np.int64)
+
+
+def _sharing_rare_shingles(sets: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """The nodes of ``apart`` by each of their rarest shingles that another group's node has too.
+
+    In any order of all shingles, two sets that share ``percent`` of them share one of
+    the first that each would have to lose to share less.  ``size`` counts the shingles
+    of a node, ``left`` those from this one on.
+    """
+    common = _common_shingles(sets)
+    sorter = np.argsort(common)
+
+    def rarest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for node, root, others, shingles in rows:
+            shingles = np.frombuffer(shingles, "<i8")
+            order = np.zeros(len(shingles), np.int64)
+            if len(common):
+                at = sorter[np.minimum(np.searchsorted(common, shingles, sorter=sorter), len(common) - 1)]
+                order = np.where(common[at] == shingles, at + 1, 0)
+            first = len(shingles) + (-percent * len(shingles)) // 100 + 1
+            for at, shingle in enumerate(shingles[np.lexsort((shingles, order))[:first]].tolist()):
+                yield shingle, node, root, others, len(shingles), len(shingles) - at
+
+    nodes = apart.select("node", "root", "others").distinct().join(sets.select("node", "shingles"), "node")
+    rare = map_rows(nodes, rarest, "shingle long, node long, root long, others long, size long, left long")
+    rare = stored(rare, "rare-shingles")
+    spread = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return stored(rare.join(spread.where("low < high").select("shingle"), "shingle"), "shared-shingles")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from historize.llm import near_duplicates as near_duplicates_module
 from historize.llm.components import components
 from historize.llm.near_duplicates import near_duplicates
 from historize.llm.repeated_passages import cleaned, remove_repeats
 from historize.llm.stages import one_of_each_group
+from historize.llm.tables import stored
 from texts import made_up, table
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -108,3 +111,32 @@ def test_cleaned_documents_keep_columns_and_untouched_texts(spark):
         assert row.text == (left if gone else text)
         assert row.n_chars == (None if text is None else len(row.text))
         assert row._repeated == "x"
+
+
+def test_edited_copies_and_texts_with_a_common_passage_are_not_all_paired(spark, monkeypatch):
+    """Copies of one text that are often unlike one another, beside texts that share a passage only."""
+    rnd = random.Random(5)
+
+    def fresh(count):
+        return [f"v{rnd.randrange(10**6)}" for _ in range(count)]
+
+    base, passage = fresh(150), fresh(60)
+    copies = []
+    for _ in range(300):
+        copy = list(base)
+        for _ in range(rnd.randrange(5)):
+            copy[rnd.randrange(len(copy))] = fresh(1)[0]
+        copies.append(" ".join(copy))
+    texts = copies + [" ".join(passage + fresh(rnd.randrange(12, 60))) for _ in range(300)]
+    linked = []
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        if purpose == "candidates":
+            linked.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates_module, "stored", counted)
+    found = near_duplicates(table(spark, texts)).collect()
+    assert {tuple(r) for r in found} == groups(texts, -3)
+    assert sum(linked) < 20 * len(texts)  # all pairs of either kind would be 45,000
