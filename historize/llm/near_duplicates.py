@@ -8,13 +8,13 @@ pair within that distance meets under some key.  At a similarity of 0.75, 16
 values differ on average, and more than 31 about once in 100,000 pairs.
 
 Documents that meet are not paired all with all.  The members of each key are first
-compared with one of them, then with up to CENTRES more, and links are confirmed on
-the full sets of shingles.  Those compared with are the members that meet the most
-others under all their keys: among edited copies of one text that is the text itself,
-or the copies closest to it, to which nearly all others are linked.  Where a key then
-still holds separate groups, members of different groups are compared with one another
-if they share one of their rarest shingles, as any two sets so alike do.  So no link is
-missed, and texts that only have a common passage are not paired.
+compared with one of them, and links are confirmed on the full sets of shingles.  That
+one is the member that meets the most others under all its keys: among edited copies of
+one text that is the text itself, or the copy closest to it, to which nearly all others
+are linked.  Where a key then still holds separate groups, members of different groups
+are compared with one another if they share one of their rarest shingles, as any two
+sets so alike do.  So no link is missed, and texts that only have a common passage are
+not paired.
 """
 
 from __future__ import annotations
@@ -36,8 +36,6 @@ FARTHEST = 2 * WORDS - 1
 #: Shingles of which it is known that many texts have them; the others count as rare.
 #: More would save comparisons; the groups are the same with any number.
 COMMON = 200_000
-#: Members of a key that the rest are compared with in the second round.
-CENTRES = 8
 _LANE = [0xFFFF << 16 * lane for lane in range(LANES)]
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 63, WORDS * LANES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -196,11 +194,10 @@ def _groups(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
 
     groups = None
     apart = meeting.withColumn("root", F.col("node"))
-    for centres in (1, CENTRES, None):
-        if centres:
-            slot = F.pmod(F.xxhash64("node"), F.lit(centres))
+    for first in (True, False):
+        if first:
             centre = F.max(F.struct("others", F.xxhash64("node").alias("order"), "node", "root")).alias("centre")
-            pairs = apart.join(apart.groupBy("key", slot.alias("slot")).agg(centre), "key")
+            pairs = apart.join(apart.groupBy("key").agg(centre), "key")
             pairs = pairs.where("root <> centre.root").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
         else:
             shared = _sharing_rare_shingles(sets, apart, percent)
@@ -218,7 +215,7 @@ def _groups(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         if groups is not None:  # what is known already counts as one link a node
             links = links.union(groups.toDF("a", "b"))
         groups = components(links)
-        if centres:
+        if first:
             labelled = meeting.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
             spread = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
             apart = stored(labelled.join(spread.where("low < high").select("key"), "key"), "apart")
