@@ -11,7 +11,10 @@ redone without leaving duplicates visible to readers of the sink folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from historize.plans import curate
@@ -89,3 +92,19 @@ def quarantine(
         .start(rejects_path)
     )
     run_to_end(query, timeout_s)
+
+
+def landing_lag(sources: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
+    """How far each raw table is behind its source, by the newest landing time.
+
+    Returns table_name, source_newest, raw_newest and lag_seconds, in whole seconds.  A
+    source or raw table without rows has no newest time and no lag, but still a row.
+    """
+    newest = [
+        df.agg(F.max("LOAD_TS").alias(column)).withColumn("table_name", F.lit(name))
+        for column, tables in (("source_newest", sources), ("raw_newest", raw))
+        for name, df in tables.items()
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), newest)
+    found = rows.groupBy("table_name").agg(F.max("source_newest").alias("source_newest"), F.max("raw_newest").alias("raw_newest"))
+    return found.withColumn("lag_seconds", F.timestamp_diff("SECOND", F.col("raw_newest"), F.col("source_newest")))
