@@ -5,6 +5,9 @@ used here never merge across certain white space, so a text is cut there, each
 distinct piece is encoded once by the ``tokenizers`` library and remembered,
 and the ids of a text are the joined ids of its pieces.  Where a stretch of
 text has irregular white space it goes to the library as a whole.
+
+Strings of special tokens in a text, such as ``<|endoftext|>``, get the special
+ids, as in a plain call of the library.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ class _Pieces(dict):
     """
 
     _PUNCTUATED = re.compile(r"(.*[^\W_İ])([.,;:!?]+)", re.DOTALL)
+    #: Neither white space nor the start of a special token.
+    _PLAIN = re.compile(r"[^\s<]+")
 
     def __init__(self, encode, prefix=""):
         super().__init__()
@@ -47,28 +52,50 @@ class _Pieces(dict):
             word, mark = punctuated.groups()
             if mark not in self._marks and len(self._marks) < REMEMBERED:
                 self._marks[mark] = self._encode(mark)
-            return self[word.encode() if isinstance(piece, bytes) else word] + (
+            ids = self[word.encode() if isinstance(piece, bytes) else word] + (
                 self._marks.get(mark) or self._encode(mark)
             )
-        ids = self._encode(self._prefix + text)
+        else:
+            ids = self._encode(self._prefix + text)
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[piece] = ids
         return ids
 
+    def learn(self, pieces: set[str], newline: bytes) -> None:
+        """Encode the new pieces in one call, which costs less than one call each.
+
+        They are joined by newlines, whose id ``newline`` no other text gives.
+        """
+        new = set()
+        for piece in pieces:
+            if piece not in self:
+                punctuated = self._PUNCTUATED.fullmatch(piece)
+                word = punctuated[1] if punctuated else piece
+                if word not in self and len(word) <= LONGEST and self._PLAIN.fullmatch(word):
+                    new.add(word)
+        if not new:
+            return
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+        joined = self._encode("\n".join([self._prefix + word for word in new]))
+        ends = np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(newline, "<u4"))
+        start = 0
+        for word, end in zip(new, [*(4 * ends).tolist(), len(joined)], strict=True):
+            self[word] = joined[start:end]
+            start = end + 4
+
 
 def _library_encoder(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode(text: str) -> bytes:
-        return np.array(
-            tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4"
-        ).tobytes()
+        (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4").tobytes()
 
     return encode
 
@@ -80,7 +107,7 @@ class ByteLevelEncoder:
     new piece, so words can be encoded apart.
     """
 
-    _LINES = re.compile(r"(?<=\S)\n(?=\S)")
+    _LINES = re.compile(r"\n(?=\S)(?<=\S\n)")  # starts with the newline: found faster
 
     def __init__(self, path: str):
         self._whole = _library_encoder(path)
@@ -89,14 +116,18 @@ class ByteLevelEncoder:
         self._newline = self._whole("\n")
 
     def __call__(self, text: str) -> bytes:
-        return self._newline.join(map(self._line, self._LINES.split(text))) if text else b""
-
-    def _line(self, line: str) -> bytes:
-        first, *rest = line.split(" ")
+        if not text:
+            return b""
+        lines = [line.split(" ") for line in self._LINES.split(text)]
+        self._first.learn({words[0] for words in lines}, self._newline)
+        self._spaced.learn({word for words in lines for word in words[1:]}, self._newline)
+        return self._newline.join(map(self._line, lines))
+
+    def _line(self, words: list[str]) -> bytes:
         try:
-            return self._first[first] + b"".join(map(self._spaced.__getitem__, rest))
+            return self._first[words[0]] + b"".join(map(self._spaced.__getitem__, words[1:]))
         except _Irregular:
-            return self._whole(line)
+            return self._whole(" ".join(words))
 
 
 class WordEncoder:
@@ -107,6 +138,8 @@ class WordEncoder:
         self._whole = _library_encoder(path)
 
     def __call__(self, text: str) -> bytes:
+        if "<|" in text:  # special tokens are told apart before letters are put in lower case
+            return self._whole(text)
         try:
             return b"".join(map(self._words.__getitem__, text.encode().lower().split()))
         except _Irregular:  # a word starts or ends with white space beyond ASCII

@@ -131,7 +131,7 @@ def write_shards(
     """Encode every text of ``docs`` (doc_id, text) and write the shards to ``path``.
 
     ``end_id`` closes each document; a null text is empty.  Rows that share a
-    doc_id are kept, ordered by text.  A shard ends with the document that fills
+    doc_id are kept, equal texts side by side.  A shard ends with the document that fills
     it.  Other columns are ignored; an empty table gives a table without shards.
     """
 
@@ -158,10 +158,10 @@ def write_shards(
         if ids:
             yield shard()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text")
-    map_rows(
-        ordered.sortWithinPartitions("doc_id", "text"), shards, SHARDS, rows_out=1
-    ).write.option("compression", "zstd").parquet(path)
+    # Ranges are found from a sample of the keys, which must not hold whole texts.
+    keys = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
+    map_rows(ordered, shards, SHARDS, rows_out=1).write.option("compression", "zstd").parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -15,11 +15,11 @@ from texts import ODD, made_up, table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = made_up(1) + ["it's 3.14, don't!! <|endoftext|> A  b\n\n c\t", "x" * 5000, "long text, " * 3000, "İstanbul, İ."]
+TEXTS += ["<|endoftext|>", "a <|ENDOFTEXT|>, b<|endoftext|>c", "x <|startoftext|>\n <|endoftext|> <b>\n<| y"]
 
 
 def ids_of(name, end):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for t in TEXTS]
 
 
