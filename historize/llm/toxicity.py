@@ -4,13 +4,15 @@ The field tags every word of a text as clean or toxic.  A word's evidence is the
 sum of learned weights of the word and its beginnings, so that inflected forms
 share what is known of a stem; learned transitions carry evidence along the chain.
 Forward and backward passes give each word's marginal probability.  They run on
-the odds of the two tags, for many chains at once.
+the odds of the two tags, for many stretches of text at once, and carry the odds
+from each stretch to the next.
 
 Only whole documents are labelled.  Words for training are therefore tagged first:
 toxic are those in toxic documents with a feature that occurs in toxic documents
-far more often than chance allows.  These tell-tale features are counted over all
-labelled documents, so that insults of a rare language are found too, and count as
-evidence of their own, also in words that the field has not seen.
+far more often than chance allows.  These tell-tale features are counted over far
+more documents than the field is fitted to, so that insults of a rare language are
+found too, and count as evidence of their own, also in words that the field has not
+seen.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from historize.llm.tables import batches, map_rows, stored
-from historize.llm.training import held_out, logistic, predicted, sample
+from historize.llm.training import chance, held_out, logistic, predicted, sample
 from historize.llm.words import WordValues, letters, sums
 
-#: Words per chain; longer texts are several chains.
-CHAIN = 64
+#: Words per stretch; longer texts are several stretches, tied to one another.
+STRETCH = 64
 #: Slots that features are hashed to.
 FEATURES = 1 << 18
 BEGINNINGS = (4, 5, 6)
@@ -58,38 +60,71 @@ def features(words: list[str], telling: np.ndarray) -> np.ndarray:
     return np.column_stack([known, np.where(found, 2 + found % (FEATURES - 2), 0)])
 
 
-class Chains:
-    """Where the words of several texts stand in chains of bounded length."""
+class Stretches:
+    """Where the words of several texts stand in stretches of bounded length."""
 
     def __init__(self, counts: np.ndarray):
-        chains = -(-counts // CHAIN)
+        stretches = -(-counts // STRETCH)
+        first = np.cumsum(stretches) - stretches
         place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        self.row = np.repeat(np.cumsum(chains) - chains, counts) + place // CHAIN
-        self.column = place % CHAIN
-        self.shape = (int(chains.sum()), CHAIN)
+        self.row = np.repeat(first, counts) + place // STRETCH
+        self.column = place % STRETCH
+        self.shape = (int(stretches.sum()), STRETCH)
         self.inside = self.spread(np.ones(len(place), bool))
+        #: Stretches that go on with the text of the one before.
+        self.later = np.setdiff1d(np.arange(self.shape[0]), first)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         out = np.zeros(self.shape, values.dtype)
         out[self.row, self.column] = values
         return out
 
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """For each place the value of the word before it; 0 at the start of a text."""
+        out = np.zeros_like(values)
+        out[:, 1:] = values[:, :-1]
+        out[self.later, 0] = values[self.later - 1, -1]
+        return out
+
 
-def _passes(odds: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passes(odds: np.ndarray, parts: Stretches, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward odds of toxic against clean.
 
     ``odds`` is each word's own evidence; ``moves`` holds the weights of the steps
-    clean-toxic, toxic-clean and toxic-toxic, against clean-clean.
+    clean-toxic, toxic-clean and toxic-toxic, against clean-clean.  A stretch is gone
+    through again for as long as what its neighbour hands over still changes.
     """
     begin, end, stay = moves
     forward, backward = np.empty_like(odds), np.ones_like(odds)
-    before = np.zeros(len(odds))
-    for t in range(odds.shape[1]):
-        before = odds[:, t] * (begin + before * stay) / (1 + before * end)
-        forward[:, t] = before
-    for t in range(odds.shape[1] - 2, -1, -1):
-        after = odds[:, t + 1] * backward[:, t + 1]
-        backward[:, t] = np.where(inside[:, t + 1], (end + stay * after) / (1 + begin * after), 1)
+
+    def back(after: np.ndarray) -> np.ndarray:
+        return (end + stay * after) / (1 + begin * after)
+
+    handed, rows = np.zeros(len(odds)), np.arange(len(odds))
+    while len(rows):
+        own, out, state = odds[rows].T.copy(), [], handed[rows]
+        for word in own:
+            state = word * (begin + state * stay) / (1 + state * end)
+            out.append(state)
+        forward[rows] = np.column_stack(out)
+        ends = np.zeros(len(odds))
+        ends[parts.later] = forward[parts.later - 1, -1]
+        rows = np.flatnonzero(~np.isclose(ends, handed, rtol=1e-9, atol=1e-15))
+        handed = ends
+
+    handed, rows = np.ones(len(odds)), np.arange(len(odds))
+    while len(rows):
+        own, inside = odds[rows].T.copy(), parts.inside[rows].T.copy()
+        state = handed[rows]
+        out = [state]
+        for t in range(len(own) - 1, 0, -1):
+            state = np.where(inside[t], back(own[t] * state), 1)
+            out.append(state)
+        backward[rows] = np.column_stack(out[::-1])
+        starts = np.ones(len(odds))
+        starts[parts.later - 1] = back(odds[parts.later, 0] * backward[parts.later, 0])
+        rows = np.flatnonzero(~np.isclose(starts, handed, rtol=1e-9, atol=1e-15))
+        handed = starts
     return forward, backward
 
 
@@ -112,10 +147,10 @@ class Tagger:
         """Each word's probability of being toxic, all texts in a row, and their lengths."""
         self._values = self._values or WordValues(self._evidence)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        chains = Chains(counts)
-        odds = chains.spread(self._values([w for words in texts for w in words]))
-        forward, backward = _passes(odds, chains.inside, self._moves)
-        both = (forward * backward)[chains.row, chains.column]
+        parts = Stretches(counts)
+        odds = parts.spread(self._values([w for words in texts for w in words]))
+        forward, backward = _passes(odds, parts, self._moves)
+        both = (forward * backward)[parts.row, parts.column]
         return both / (1 + both), counts
 
     @staticmethod
@@ -183,19 +218,19 @@ def _tell_tale(labelled: DataFrame, least: float = 0.9, false: float = 0.05) ->
 
 
 def _fit(words: list[list[str]], toxic: np.ndarray, telling: np.ndarray, steps: int) -> Tagger:
-    """Maximise the penalised likelihood of the tags by Adam steps over all chains."""
+    """Maximise the penalised likelihood of the tags by Adam steps over all texts."""
     counts = np.fromiter(map(len, words), np.int64, len(words))
     numbers: dict[str, int] = {}
     flat = np.fromiter((numbers.setdefault(w, len(numbers)) for ws in words for w in ws), np.int64)
     table = features(list(numbers), telling)
     tags = (table[:, 0] == 1)[flat] & (np.repeat(toxic, counts) > 0)
-    chains = Chains(counts)
-    tagged, inside = chains.spread(tags).astype(float), chains.inside
+    parts = Stretches(counts)
+    tagged, inside = parts.spread(tags).astype(float), parts.inside
     used, slots = np.unique(table, return_inverse=True)
     slots = slots.reshape(table.shape)
 
-    # Steps are counted from the tag before; a chain starts as if after a clean word.
-    previous = np.column_stack([np.zeros(len(tagged)), tagged[:, :-1]])
+    # Steps are counted from the tag before; a text starts as if after a clean word.
+    previous = parts.before(tagged)
     kinds = [(0, 1), (1, 0), (1, 1)]
     seen = np.array([((previous == a) & (tagged == b) & inside).sum() for a, b in kinds], float)
 
@@ -204,16 +239,16 @@ def _fit(words: list[list[str]], toxic: np.ndarray, telling: np.ndarray, steps:
     for step in range(1, steps + 1):
         weights, moves = theta[:-3], np.exp(theta[-3:])
         own = np.exp(np.clip(weights[slots].sum(axis=1), -20, 20))
-        odds = chains.spread(own[flat])
-        forward, backward = _passes(odds, inside, moves)
+        odds = parts.spread(own[flat])
+        forward, backward = _passes(odds, parts, moves)
         marginal = forward * backward / (1 + forward * backward)
-        before = np.column_stack([np.zeros(len(odds)), forward[:, :-1]])
+        before = parts.before(forward)
         after = odds * backward
         edges = [moves[0] * after, before * moves[1], before * moves[2] * after]
         total = 1 + sum(edges)
         expected = np.array([(e / total)[inside].sum() for e in edges])
         by_word = np.bincount(
-            flat, (tagged - marginal)[chains.row, chains.column], minlength=len(table)
+            flat, (tagged - marginal)[parts.row, parts.column], minlength=len(table)
         )
         slope = np.bincount(slots.ravel(), np.repeat(by_word, table.shape[1]), len(used))
         slope = np.concatenate([slope - 0.1 * weights, seen - expected - 0.1 * theta[-3:]])
@@ -226,11 +261,15 @@ def _fit(words: list[list[str]], toxic: np.ndarray, telling: np.ndarray, steps:
     return Tagger(weights, np.exp(theta[-3:]), telling)
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = 1000, steps: int = 40) -> Tagger | None:
-    """Learn which features are toxic from all labelled documents.
+def learn(
+    docs: DataFrame, labels: DataFrame, rows: int = 1000, steps: int = 40, counted: int = 300_000
+) -> Tagger | None:
+    """Learn which features are toxic from labelled documents.
 
-    The field itself is fitted to about ``rows`` documents with each value of
-    ``labels.toxic``.  Held-out documents are left aside.  Without labelled texts
+    Features are counted over about ``counted`` labelled documents, or all if there
+    are fewer.  Only the ids and labels of these travel to the texts, so no text is
+    shuffled.  The field itself is fitted to about ``rows`` documents with each value
+    of ``labels.toxic``.  Held-out documents are left aside.  Without labelled texts
     the result is None.
     """
     known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic").distinct()
@@ -243,7 +282,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 1000, steps: int = 40)
     if not words:
         return None
     truth = np.array(toxic)
-    tagger = _fit(words, truth, _tell_tale(texts.join(known, "doc_id")), steps)
+    chosen = known.where(chance("doc_id", 12) < counted / max(known.count(), 1))
+    tagger = _fit(words, truth, _tell_tale(texts.join(F.broadcast(chosen), "doc_id")), steps)
     evidence = tagger.evidence(*tagger.marginals(words))
     tagger.scale = logistic(evidence[:, None], truth)
     return tagger

@@ -12,16 +12,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def chance(column: str, seed: int) -> Column:
+    """A number from 0 to 1 that looks random but is always the same for a value."""
+    return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(1_000_003)) / 1_000_003
+
+
 def sample(labelled: DataFrame, by: str, rows: int) -> DataFrame:
     """About ``rows`` rows for each value of column ``by``, or all if there are fewer.
 
     Rows are chosen by a hash of doc_id, so the same table gives the same sample.
     """
     counts = labelled.groupBy(by).agg(F.count("*").alias("_rows"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_003)) / 1_000_003
     return (
         labelled.join(F.broadcast(counts), by)
-        .where(chance < F.lit(rows) / F.col("_rows"))
+        .where(chance("doc_id", 11) < F.lit(rows) / F.col("_rows"))
         .drop("_rows")
     )
 

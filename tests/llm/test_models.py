@@ -131,12 +131,26 @@ def marginals_by_trying_all(odds, moves):
 def test_forward_and_backward_passes_sum_over_all_taggings():
     rng = np.random.default_rng(1)
     odds, moves = rng.gamma(1, 1, (1, 8)), np.array([0.3, 0.7, 2.0])
-    inside = np.ones((1, 8), bool)
-    forward, backward = toxicity._passes(odds, inside, moves)
-    both = (forward * backward)[0]
+    parts = toxicity.Stretches(np.array([8]))
+    forward, backward = toxicity._passes(parts.spread(odds[0]), parts, moves)
+    both = (forward * backward)[0, :8]
     assert both / (1 + both) == pytest.approx(marginals_by_trying_all(odds[0], moves))
 
 
+@pytest.mark.parametrize("stay", [2.0, 1e4])
+def test_words_are_tagged_alike_wherever_a_stretch_ends(monkeypatch, stay):
+    rng = np.random.default_rng(2)
+    counts, moves = np.array([0, 300, 64, 1, 130, 0]), np.array([0.01, 0.5, stay])
+    odds = rng.gamma(0.3, 1, counts.sum())
+    told = []
+    for length in (400, 64, 7):
+        monkeypatch.setattr(toxicity, "STRETCH", length)
+        parts = toxicity.Stretches(counts)
+        forward, backward = toxicity._passes(parts.spread(odds), parts, moves)
+        told.append((forward * backward)[parts.row, parts.column])
+    assert told[1] == pytest.approx(told[0]) and told[2] == pytest.approx(told[0])
+
+
 def test_probabilities_of_all_words_sum_to_one():
     seen = Counter({"abab": 3, "abba": 2, "b": 5, "cab": 1, "ac": 4})
     words = ["".join(w) for n in range(1, 9) for w in product("abc", repeat=n)]
