@@ -52,6 +52,15 @@ def test_every_unknown_pair_of_status_and_type_is_inserted(spark):
     assert found(told) == [LOAN, (2, 5, "CLOSED", "LOAN", "2021-01-01", OPEN, 1), (3, 5, "CLOSED", "LOAN", "2021-01-01", OPEN, 1)]
 
 
+def test_repeated_pairs_of_a_busy_day_are_counted_and_only_inserted_at_the_end(spark):
+    status = source(spark, "accounts", [(5, "2021-02-01", "CLOSED")] * 3 + [(5, "2021-02-01", "ACTIVE")])
+    details = source(spark, "account_details", [(5, "2021-02-01", "LOAN")] * 2)
+    assert wh.staged_account_pairs(status, details).count() == 2
+    told = found(wh.insert_account(table(spark, ACCOUNTS, [LOAN]), status, details))
+    values = ["ACTIVE"] * 2 + ["CLOSED"] * 6
+    assert told == [LOAN, *[(k, 5, v, "LOAN", "2021-02-01", OPEN, 1) for k, v in enumerate(values, 2)]]
+
+
 def test_a_merge_corrects_splices_and_opens_versions(spark):
     second = (3, "A", "Anna", "2021-06-01", OPEN, 1)
     dim = table(spark, PERSONS, [(1, "A", "Ann", "2021-01-01", "2021-05-31", 0), second, BOB])
