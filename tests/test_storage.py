@@ -6,7 +6,7 @@ import datetime as dt
 
 from historize.plans import lake, lake_jobs, warehouse
 from historize.sources.banking import range_slice_predicates
-from historize.sources.storage import many_write_tasks, read_table, write_table
+from historize.sources.storage import VersionedStore, many_write_tasks, read_table, write_table
 from historize.specs import SOURCE_NAMES, SOURCE_SCHEMAS
 
 FACT = "date_sk int, person_sk long, account_sk long, status_flag int"
@@ -57,3 +57,12 @@ def test_write_settings_are_put_back(spark):
     with many_write_tasks(spark):
         assert spark.conf.get(key) == "16k"
     assert spark.conf.get(key) == before
+
+
+def test_a_version_that_only_adds_rows_shares_the_earlier_files(spark, tmp_path):
+    old, new, newest = (VersionedStore(spark, str(tmp_path), v) for v in ("1", "2", "3"))
+    old.write("t", spark.range(0, 3))
+    new.extend("t", spark.range(3, 5), "1")
+    newest.extend("t", spark.range(5, 6), "2")
+    assert [sorted(r.id for r in s.read("t").collect()) for s in (old, new, newest)] == [[*range(3)], [*range(5)], [*range(6)]]
+    assert spark.read.parquet(newest.table_path("t")).count() == 1
