@@ -61,6 +61,15 @@ def test_repeated_pairs_of_a_busy_day_are_counted_and_only_inserted_at_the_end(s
     assert told == [LOAN, *[(k, 5, v, "LOAN", "2021-02-01", OPEN, 1) for k, v in enumerate(values, 2)]]
 
 
+def shuffled_joins(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_a_small_batch_of_names_does_not_shuffle_the_dimension(spark):
+    merged = wh.merge_person(table(spark, PERSONS, [ANN, BOB]), staged_names(spark, [("A", "2021-03-01", "Ada")]))
+    assert shuffled_joins(merged) == 0
+
+
 def test_a_merge_corrects_splices_and_opens_versions(spark):
     second = (3, "A", "Anna", "2021-06-01", OPEN, 1)
     dim = table(spark, PERSONS, [(1, "A", "Ann", "2021-01-01", "2021-05-31", 0), second, BOB])
