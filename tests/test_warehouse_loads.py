@@ -70,6 +70,11 @@ def test_a_small_batch_of_names_does_not_shuffle_the_dimension(spark):
     assert shuffled_joins(merged) == 0
 
 
+def test_a_small_batch_of_accounts_does_not_shuffle_the_dimension(spark):
+    batch = table(spark, "acc_no long, eff_date date, acc_status string, acc_type string", [(5, "2021-03-01", "CLOSED", "LOAN")])
+    assert shuffled_joins(wh.merge_account(table(spark, ACCOUNTS, [LOAN]), batch)) == 0
+
+
 def test_a_merge_corrects_splices_and_opens_versions(spark):
     second = (3, "A", "Anna", "2021-06-01", OPEN, 1)
     dim = table(spark, PERSONS, [(1, "A", "Ann", "2021-01-01", "2021-05-31", 0), second, BOB])
