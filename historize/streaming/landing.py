@@ -54,13 +54,18 @@ def land_raw(
 ) -> None:
     """Append everything landed so far to the raw zone, one query per source,
     each until its landing folder is drained (``availableNow``), then stop.
-    Dated tables are partitioned by day of DATE, as the batch raw copy is."""
+    Dated tables are partitioned by day of DATE, as the batch raw copy is.  One task
+    writes all rows that a micro-batch has for a day, so the number of files depends on
+    the days and not on how many tasks read the batch."""
     queries = []
     for name in names:
         stream = raw_copy(landing_stream(spark, landing_dir, name, files_per_batch), name)
+        days = raw_partitioning(name)
+        if days:
+            stream = stream.repartition(*days)
         writer = stream.writeStream.format("parquet").outputMode("append")
-        if raw_partitioning(name):
-            writer = writer.partitionBy(*raw_partitioning(name))
+        if days:
+            writer = writer.partitionBy(*days)
         queries.append(
             writer.option("checkpointLocation", f"{checkpoint_root}/raw_{name}")
             .trigger(availableNow=True)

@@ -20,3 +20,14 @@ def test_lag_is_counted_from_the_newest_rows(spark, tmp_path):
     assert {tuple(r) for r in landing_lag(sources, raw).collect()} == {
         ("person", late, early, 86_401), ("person_profile", early, early, 0), ("accounts", None, None, None)
     }
+
+
+def test_a_day_of_a_micro_batch_lands_in_one_file(spark, tmp_path):
+    noon = dt.datetime(2024, 1, 1, 12)
+    for delivery in (1, 2):
+        row = spark.createDataFrame([(delivery, noon, "ACTIVE", noon)], SOURCE_SCHEMAS["accounts"])
+        row.coalesce(1).write.parquet(f"{tmp_path}/landing/accounts/{delivery}")
+    land_raw(spark, f"{tmp_path}/landing", f"{tmp_path}/raw", f"{tmp_path}/ckpt", names=["accounts"], files_per_batch=2)
+    landed = read_raw(spark, f"{tmp_path}/raw/accounts", "accounts")
+    assert landed.count() == 2
+    assert len(landed.inputFiles()) == 1
