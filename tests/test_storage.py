@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from historize.plans import lake, lake_jobs, warehouse
 from historize.sources.banking import range_slice_predicates
 from historize.sources.storage import VersionedStore, many_write_tasks, read_table, write_table
@@ -66,3 +68,19 @@ def test_a_version_that_only_adds_rows_shares_the_earlier_files(spark, tmp_path)
     newest.extend("t", spark.range(5, 6), "2")
     assert [sorted(r.id for r in s.read("t").collect()) for s in (old, new, newest)] == [[*range(3)], [*range(5)], [*range(6)]]
     assert spark.read.parquet(newest.table_path("t")).count() == 1
+
+
+def test_one_task_lists_many_folders(spark, tmp_path):
+    path = str(tmp_path / "days")
+    write_table(spark.range(300).withColumn("day", F.col("id")), path, ["day"])
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    spark.sparkContext.setJobGroup("listing", "read a table with 300 folders")
+    try:
+        table = read_table(spark, path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert table.count() == 300
