@@ -36,24 +36,65 @@ def account_history(links: DataFrame, persons: DataFrame, accounts: DataFrame) -
     )
 
 
+_DATES_PER_MASK = 62  # bits of a long that can be set without reaching its sign
+
+
 def portfolio(history: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Accounts, active accounts and holders on each date, by account type and in total.
 
     ``history`` is that of ``account_history``.  A person with accounts of two types
     counts under both and once in the total.  Dates on which nobody held an account
     give no row.
+
+    Each account and each person is first reduced to one row per type, and one over all
+    types, whose bits tell on which dates it counts.  So nothing is counted twice, and no
+    task has to remember every account on every date.
     """
-    on_date = history.select(
-        F.explode(gold.dates_within(dates, "valid_from", "valid_to")).alias("snapshot_date"),
-        "acc_type", "acc_no", "person_id", F.when(F.col("status_flag") == 1, F.col("acc_no")).alias("_active"),
+    ordered = sorted(set(dates))
+    masks = [ordered[i:i + _DATES_PER_MASK] for i in range(0, len(ordered), _DATES_PER_MASK)]
+
+    def bits(group: list[dt.date]) -> F.Column:
+        """A bit for each date of the group within the period."""
+        days = F.array(*[F.lit(d) for d in group])
+        started = F.size(F.filter(days, lambda d: d < F.col("valid_from")))
+        ended = F.size(F.filter(days, lambda d: d <= F.col("valid_to")))
+        one = F.lit(1).cast("long")
+        return F.call_function("shiftleft", one, ended) - F.call_function("shiftleft", one, started)
+
+    def counted(i: int, group: list[dt.date]) -> F.Column:
+        """The dates of the group on which a reduced row counts, and whether as active."""
+        days = F.array(*[F.struct(F.lit(d).alias("day"), F.lit(1 << n).cast("long").alias("bit")) for n, d in enumerate(group)])
+        held = F.filter(days, lambda d: d["bit"].bitwiseAND(F.col(f"_held{i}")) != 0)
+        return F.transform(
+            held, lambda d: F.struct(d["day"].alias("day"), (d["bit"].bitwiseAND(F.col(f"_active{i}")) != 0).alias("active"))
+        )
+
+    periods = history.select("acc_no", "person_id", "acc_type", "status_flag", *[bits(g).alias(f"_held{i}") for i, g in enumerate(masks)])
+    sides = F.array(
+        F.struct(F.col("acc_no").alias("acc_no"), F.lit(None).cast("string").alias("person_id")),
+        F.struct(F.lit(None).cast("long").alias("acc_no"), F.col("person_id").alias("person_id")),
+    )
+    each = periods.withColumn("_side", F.explode(sides)).select(
+        F.col("_side.acc_no").alias("acc_no"), F.col("_side.person_id").alias("person_id"), "acc_type", "status_flag",
+        *[f"_held{i}" for i in range(len(masks))],
     )
-    day, kind = F.col("snapshot_date"), F.col("acc_type")
-    return on_date.groupingSets([[day, kind], [day]], day, kind).agg(
+    acc_no, person, kind = F.col("acc_no"), F.col("person_id"), F.col("acc_type")
+    reduced = each.groupingSets([[acc_no, person, kind], [acc_no, person]], acc_no, person, kind).agg(
         (F.grouping("acc_type") == 1).alias("is_total"),
-        F.count_distinct("acc_no").alias("n_accounts"),
-        F.count_distinct("_active").alias("n_active"),
-        F.count_distinct("person_id").alias("n_persons"),
-    ).select("snapshot_date", "is_total", "acc_type", "n_accounts", "n_active", "n_persons")
+        *[F.bit_or(f"_held{i}").alias(f"_held{i}") for i in range(len(masks))],
+        *[
+            F.bit_or(F.when(F.col("status_flag") == 1, F.col(f"_held{i}")).otherwise(F.lit(0).cast("long"))).alias(f"_active{i}")
+            for i in range(len(masks))
+        ],
+    )
+    on_date = reduced.select(
+        "acc_no", "person_id", "acc_type", "is_total", F.explode(F.concat(*[counted(i, g) for i, g in enumerate(masks)])).alias("_on")
+    )
+    return on_date.groupBy(F.col("_on.day").alias("snapshot_date"), "is_total", "acc_type").agg(
+        F.count("acc_no").alias("n_accounts"),
+        F.count(F.when(F.col("_on.active"), F.col("acc_no"))).alias("n_active"),
+        F.count("person_id").alias("n_persons"),
+    )
 
 
 def dossiers(known: DataFrame, names: DataFrame, identifiers: DataFrame, accounts: DataFrame) -> DataFrame:

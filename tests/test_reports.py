@@ -110,3 +110,24 @@ def test_the_log_keeps_earlier_runs(spark, small_dir, tmp_path):
     log = load_log.read_log(spark, path)
     assert {tuple(r) for r in log.groupBy("run_id").count().collect()} == {("a", 5), ("b", 5)}
     assert log.where("rejected_rows + repeated_rows + unused_rows + used_rows <> source_rows").isEmpty()
+
+
+def test_portfolio_counts_many_dates_without_a_row_for_each_account_and_date(spark):
+    rows = [
+        ("p", 1, day(1, 1), dt.date(9999, 12, 31), "Savings", 1),
+        ("q", 1, day(1, 1), day(3, 10), "Savings", 1),
+        ("p", 2, day(2, 1), dt.date(9999, 12, 31), None, 0),
+    ]
+    history = spark.createDataFrame(
+        rows, "person_id string, acc_no long, valid_from date, valid_to date, acc_type string, status_flag int"
+    )
+    dates = [day(1, 1) + dt.timedelta(days=i) for i in range(-1, 130)]
+    found = reports.portfolio(history, dates)
+    expected = set()
+    for d in dates[1:]:
+        both, second = 1 + (d <= day(3, 10)), d >= day(2, 1)
+        expected |= {(d, False, "Savings", 1, 1, both), (d, True, None, 1 + second, 1, both)}
+        expected |= {(d, False, None, 1, 0, 1)} if second else set()
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+    # A distinct count would keep each account and person of each date in memory.
+    assert "distinct" not in found._jdf.queryExecution().analyzed().toString().lower()
